@@ -419,6 +419,83 @@ WHERE customer_id IN (SELECT customer_id FROM discounted) AND discount_gap_days
 GROUP BY 1"""
 
 
+# ------------------------------------------------------------------ data quality and analytics
+
+ORDER_REVISION_AUDIT_SQL = """WITH versions AS (SELECT DISTINCT * FROM order_headers),
+ranked AS (
+    SELECT order_id, modified_at, status, subtotal,
+           count(*) OVER (PARTITION BY order_id) AS versions,
+           row_number() OVER (PARTITION BY order_id ORDER BY modified_at) AS first_rank,
+           row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC) AS last_rank
+    FROM versions
+)
+SELECT f.order_id, f.versions, f.modified_at AS first_modified_at, c.modified_at AS current_modified_at,
+       f.status AS first_status, c.status AS current_status, f.subtotal AS first_subtotal,
+       c.subtotal AS current_subtotal, CAST(c.subtotal - f.subtotal AS DECIMAL(20, 4)) AS subtotal_change,
+       f.status IS DISTINCT FROM c.status AS status_changed
+FROM ranked f JOIN ranked c ON c.order_id = f.order_id AND c.last_rank = 1
+WHERE f.first_rank = 1 AND f.versions >= 2"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {_CURRENT}
+SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, CAST(month(o.order_date) AS INTEGER) AS order_month,
+       count(DISTINCT o.order_id) AS orders,
+       count(DISTINCT o.order_id) FILTER (WHERE o.modified_at > o.order_date + INTERVAL 30 DAY) AS late_orders,
+       count(d.detail_id) AS lines,
+       count(d.detail_id) FILTER (WHERE d.modified_at > o.order_date + INTERVAL 30 DAY) AS late_lines,
+       sum(d.line_total) FILTER (WHERE d.modified_at > o.order_date + INTERVAL 30 DAY) AS late_income
+FROM orders_now o LEFT JOIN lines_now d ON d.order_id = o.order_id
+GROUP BY 1, 2"""
+
+ORPHAN_ORDERS_SQL = f"""WITH {_CURRENT}
+SELECT order_id, customer_id, order_date, subtotal FROM orders_now
+WHERE customer_id NOT IN (SELECT customer_id FROM customers)"""
+
+SUBTOTAL_RECONCILIATION_SQL = f"""WITH {_CURRENT},
+sums AS (SELECT order_id, sum(line_total) AS line_sum, count(*) AS lines FROM lines_now GROUP BY order_id)
+SELECT o.order_id, o.subtotal, s.line_sum, coalesce(s.lines, 0) AS lines,
+       CAST(o.subtotal - s.line_sum AS DECIMAL(38, 6)) AS difference
+FROM orders_now o LEFT JOIN sums s ON s.order_id = o.order_id
+WHERE s.line_sum IS NULL OR abs(o.subtotal - s.line_sum) > 0.0001"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = r"""SELECT lower(upper(regexp_replace(product_name, '^\s+|\s+$', '', 'g'))) AS name_key,
+       count(DISTINCT product_id) AS products, count(DISTINCT product_name) AS exact_variants,
+       list_sort(list(DISTINCT product_id)) AS product_ids
+FROM products GROUP BY 1 HAVING count(DISTINCT product_id) >= 2"""
+
+
+def _row_report(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(DISTINCT {key}) FROM {table}) AS distinct_keys"""
+
+
+DUPLICATE_ROW_REPORT_SQL = "SELECT *, distinct_rows - distinct_keys AS extra_versions FROM (\n" + "\nUNION ALL\n".join(
+    _row_report(t, k)
+    for t, k in (
+        ("order_headers", "order_id"), ("order_details", "detail_id"), ("customers", "customer_id"),
+        ("products", "product_id"),
+    )
+) + "\n)"
+
+CUSTOMER_MONTHLY_RETENTION_SQL = f"""WITH {_CURRENT},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM orders_now),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY cohort_month)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_after,
+       s.cohort_size, count(*) AS active_customers
+FROM active a JOIN first f ON f.customer_id = a.customer_id JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2, 3"""
+
+TOP_CUSTOMERS_BY_VALUE_SQL = f"""WITH {_CURRENT},
+values_ AS (
+    SELECT c.customer_id, CAST(sum(o.subtotal) AS DOUBLE) AS purchase_value, count(o.order_id) AS order_count
+    FROM customers c JOIN orders_now o ON o.customer_id = c.customer_id GROUP BY c.customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY purchase_value DESC, customer_id) AS INTEGER) AS position,
+       customer_id, purchase_value, order_count
+FROM values_ QUALIFY position <= 100 ORDER BY position"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""
     suffix = "_SQL"

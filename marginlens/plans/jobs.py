@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import cohorts, customers, losses, panels, periods, products
+from marginlens.operators import analytics, cohorts, customers, losses, models, panels, periods, products, quality
 from marginlens.sources import storage
 from marginlens.sources.tables import SalesTables, load_tables
 
@@ -325,3 +325,73 @@ def discount_cohort_comparison(spark: SparkSession, location: str, min_discount=
 
 def customer_value_by_discount_gap_band(spark: SparkSession, location: str, width: int = 50, min_discount=0) -> DataFrame:
     return cohorts.customer_value_by_gap_band(_tables(spark, location), width, min_discount)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def order_revision_audit(spark: SparkSession, location: str) -> DataFrame:
+    return quality.order_revision_audit(_tables(spark, location).order_headers)
+
+
+def late_arrival_report(spark: SparkSession, location: str, lag_days: int = 30) -> DataFrame:
+    return quality.late_arrival_report(_tables(spark, location), lag_days)
+
+
+def orphan_orders(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_orders(_tables(spark, location))
+
+
+def subtotal_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return quality.subtotal_reconciliation(_tables(spark, location))
+
+
+def duplicate_product_names(spark: SparkSession, location: str) -> DataFrame:
+    return quality.duplicate_product_names(_tables(spark, location).products)
+
+
+def duplicate_row_report(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return quality.duplicate_row_report(
+        {
+            "order_headers": t.order_headers,
+            "order_details": t.order_details,
+            "customers": t.customers,
+            "products": t.products,
+        }
+    )
+
+
+# ---------------------------------------------------------------- analytics and models
+
+
+def customer_monthly_retention(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.customer_monthly_retention(_tables(spark, location).orders)
+
+
+def monthly_distinct_customers_approx(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.monthly_distinct_customers_approx(_tables(spark, location).orders)
+
+
+def order_value_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.order_value_quantiles_approx(_tables(spark, location).orders)
+
+
+def lifetime_value_percentiles_approx(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
+    return analytics.lifetime_value_percentiles_approx(_tables(spark, location), min_discount)
+
+
+def top_customers_by_value(spark: SparkSession, location: str, k: int = 100) -> DataFrame:
+    return analytics.top_customers_by_value(_tables(spark, location), k)
+
+
+def lifetime_value_discount_regression(spark: SparkSession, location: str) -> DataFrame:
+    return models.lifetime_value_regression(_tables(spark, location))
+
+
+def customer_segments_kmeans(spark: SparkSession, location: str, k: int = 4) -> DataFrame:
+    return models.customer_segments(_tables(spark, location), k)
+
+
+def repeat_purchase_classifier(spark: SparkSession, location: str, horizon_days: int = 180) -> DataFrame:
+    return models.repeat_purchase_classifier(_tables(spark, location), horizon_days=horizon_days)

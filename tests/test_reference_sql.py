@@ -52,6 +52,14 @@ KEYS = {
     "subcategory_value_per_customer": ("cohort", "subcategory_name"),
     "discount_cohort_comparison": ("cohort",),
     "customer_value_by_discount_gap_band": ("band_start",),
+    "order_revision_audit": ("order_id",),
+    "late_arrival_report": ("order_year", "order_month"),
+    "orphan_orders": ("order_id",),
+    "subtotal_reconciliation": ("order_id",),
+    "duplicate_product_names": ("name_key",),
+    "duplicate_row_report": ("table_name",),
+    "customer_monthly_retention": ("cohort_month", "months_after"),
+    "top_customers_by_value": ("position",),
 }
 
 # Reports whose rows come in a promised order.
