@@ -256,12 +256,12 @@ order_days AS (
 ),
 line_days AS (
     SELECT DISTINCT o.customer_id, CAST(o.order_date AS DATE) AS day
-    FROM orders_now o WHERE o.order_id IN (SELECT order_id FROM order_details)
+    FROM orders_now o WHERE o.order_id IN (SELECT order_id FROM lines_now)
 ),
 discount_days AS (
     SELECT DISTINCT o.customer_id, CAST(o.order_date AS DATE) AS day
     FROM orders_now o
-    WHERE o.order_id IN (SELECT order_id FROM order_details WHERE unit_price_discount > 0)
+    WHERE o.order_id IN (SELECT order_id FROM lines_now WHERE unit_price_discount > 0)
 ),
 purchase_gaps AS (
     SELECT customer_id, avg(CAST(gap AS DOUBLE)) AS purchase_gap_days FROM (
@@ -496,6 +496,75 @@ SELECT CAST(row_number() OVER (ORDER BY purchase_value DESC, customer_id) AS INT
 FROM values_ QUALIFY position <= 100 ORDER BY position"""
 
 
+CUSTOMER_METRIC_SQL_FUNCTIONS_SQL = f"""WITH {_CUSTOMER_METRICS}
+SELECT c.customer_id, m.purchase_value, m.purchase_gap_days, m.life_span_days,
+       coalesce(m.discount_lines, 0) AS discount_lines, m.discount_rate_sum, m.discount_gap_days,
+       coalesce(m.discounted_spend_sum, 0.0) AS discounted_spend_sum,
+       coalesce(m.discounted_spend_avg, 0.0) AS discounted_spend_avg, coalesce(m.order_count, 0) AS order_count
+FROM customers c LEFT JOIN metrics m ON m.customer_id = c.customer_id"""
+
+
+# ------------------------------------------------------------------ ingest
+
+INGEST_ORDER_HEADERS_SQL = """WITH valid AS (
+    SELECT DISTINCT * FROM order_headers
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL AND subtotal IS NOT NULL
+      AND subtotal >= 0 AND coalesce(tax_amt, 0) >= 0 AND coalesce(freight, 0) >= 0
+)
+SELECT v.*, v.customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS is_orphan
+FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM valid n WHERE n.order_id = v.order_id AND n.modified_at > v.modified_at)"""
+
+INGEST_ORDER_DETAILS_SQL = """SELECT DISTINCT * FROM order_details
+WHERE detail_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL AND order_qty IS NOT NULL
+  AND unit_price IS NOT NULL AND line_total IS NOT NULL AND order_qty >= 0 AND unit_price >= 0
+  AND unit_price_discount >= 0 AND unit_price_discount < 1
+  AND order_id IN (SELECT order_id FROM order_headers)"""
+
+INGEST_CUSTOMERS_SQL = """SELECT * FROM customers
+WHERE customer_id IN (SELECT customer_id FROM customers GROUP BY customer_id HAVING count(*) = 1)"""
+
+INGEST_PRODUCT_CATALOGUE_SQL = """SELECT p.*,
+       p.subcategory_id IN (SELECT subcategory_id FROM product_subcategories) IS TRUE AS subcategory_known,
+       coalesce((SELECT bool_or(s.category_id IN (SELECT category_id FROM product_categories))
+                 FROM product_subcategories s WHERE s.subcategory_id = p.subcategory_id), false) AS category_known
+FROM products p
+WHERE p.product_id IN (SELECT product_id FROM products GROUP BY product_id HAVING count(*) = 1)
+  AND coalesce(p.standard_cost, 0) >= 0 AND coalesce(p.list_price, 0) >= 0"""
+
+
+# ------------------------------------------------------------------ studies (over validated rows)
+
+_CURRENT_VALIDATED = """
+valid_headers AS (
+    SELECT * FROM order_headers
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL AND subtotal IS NOT NULL
+      AND subtotal >= 0 AND coalesce(tax_amt, 0) >= 0 AND coalesce(freight, 0) >= 0
+),
+orders_now AS (
+    SELECT DISTINCT h.* FROM valid_headers h
+    WHERE NOT EXISTS (
+        SELECT 1 FROM valid_headers n WHERE n.order_id = h.order_id AND n.modified_at > h.modified_at)
+),
+lines_now AS (
+    SELECT DISTINCT * FROM order_details
+    WHERE detail_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL AND order_qty IS NOT NULL
+      AND unit_price IS NOT NULL AND line_total IS NOT NULL AND order_qty >= 0 AND unit_price >= 0
+      AND unit_price_discount >= 0 AND unit_price_discount < 1
+      AND order_id IN (SELECT order_id FROM order_headers)
+)"""
+
+SALES_PROFITABILITY_STUDY_SQL = LOSS_BY_SUBCATEGORY_SQL.replace(_CURRENT, _CURRENT_VALIDATED, 1)
+
+CUSTOMER_VALUE_STUDY_SQL = (
+    "SELECT 'discounted' AS cohort, * FROM (\n"
+    + SUBCATEGORY_VALUE_DISCOUNTED_SQL.replace(_CURRENT, _CURRENT_VALIDATED, 1)
+    + "\n)\nUNION ALL\nSELECT 'undiscounted' AS cohort, * FROM (\n"
+    + SUBCATEGORY_VALUE_UNDISCOUNTED_SQL.replace(_CURRENT, _CURRENT_VALIDATED, 1)
+    + "\n)"
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""
     suffix = "_SQL"

@@ -13,15 +13,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import analytics, cohorts, customers, losses, models, panels, periods, products, quality
-from marginlens.sources import storage
+from marginlens.functions import sql_functions
+from marginlens.plans import studies
+from marginlens.sources import ingest, storage
 from marginlens.sources.tables import SalesTables, load_tables
 
-SALES_PANEL_SCHEMA = (
-    "order_id bigint, detail_id bigint, order_date timestamp_ntz, order_year int, order_month int, "
-    "subtotal decimal(19,4), order_qty int, product_id bigint, unit_price decimal(19,4), "
-    "unit_price_discount decimal(5,4), line_total decimal(38,6), product_name string, "
-    "standard_cost decimal(19,4), unit_profit decimal(38,6), line_profit decimal(38,6)"
-)
+SALES_PANEL_SCHEMA = panels.SALES_PANEL_SCHEMA
 PRODUCT_HIERARCHY_SCHEMA = (
     "product_id bigint, product_name string, category_id int, category_name string, "
     "subcategory_id int, subcategory_name string"
@@ -395,3 +392,46 @@ def customer_segments_kmeans(spark: SparkSession, location: str, k: int = 4) ->
 
 def repeat_purchase_classifier(spark: SparkSession, location: str, horizon_days: int = 180) -> DataFrame:
     return models.repeat_purchase_classifier(_tables(spark, location), horizon_days=horizon_days)
+
+
+def customer_metric_sql_functions(spark: SparkSession, location: str) -> DataFrame:
+    """Register the metric SQL functions and apply them to every known customer."""
+    return sql_functions.metrics_by_function(_tables(spark, location))
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_order_headers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Validate raw headers, quarantine bad rows, keep the current version of each order."""
+    return ingest.ingest_order_headers(_tables(spark, location), target or storage.fresh_location(spark, "ingest"))
+
+
+def ingest_order_details(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Validate raw lines, quarantine bad ones, keep one row per line."""
+    return ingest.ingest_order_details(_tables(spark, location), target or storage.fresh_location(spark, "ingest"))
+
+
+def ingest_customers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Validate the raw customer list; missing and repeated ids go to quarantine."""
+    return ingest.ingest_customers(_tables(spark, location), target or storage.fresh_location(spark, "ingest"))
+
+
+def ingest_product_catalogue(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Validate products and write the three catalogue tables."""
+    return ingest.ingest_product_catalogue(_tables(spark, location), target or storage.fresh_location(spark, "ingest"))
+
+
+# ---------------------------------------------------------------- studies
+
+
+def sales_profitability_study(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Run the sales study into ``output``; returns the loss per category and subcategory."""
+    output = output or storage.fresh_location(spark, "sales_study")
+    return studies.sales_profitability_study(_tables(spark, location), output)
+
+
+def customer_value_study(spark: SparkSession, location: str, output: str | None = None, min_discount=0) -> DataFrame:
+    """Run the customer value study into ``output``; returns the per-subcategory comparison of both cohorts."""
+    output = output or storage.fresh_location(spark, "customer_study")
+    return studies.customer_value_study(_tables(spark, location), output, min_discount)

@@ -60,6 +60,12 @@ KEYS = {
     "duplicate_row_report": ("table_name",),
     "customer_monthly_retention": ("cohort_month", "months_after"),
     "top_customers_by_value": ("position",),
+    "ingest_order_headers": ("order_id",),
+    "ingest_order_details": ("detail_id",),
+    "ingest_customers": ("customer_id",),
+    "ingest_product_catalogue": ("product_id",),
+    "sales_profitability_study": ("category_name", "subcategory_name"),
+    "customer_value_study": ("cohort", "subcategory_name"),
 }
 
 # Reports whose rows come in a promised order.
