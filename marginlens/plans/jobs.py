@@ -23,11 +23,7 @@ PRODUCT_HIERARCHY_SCHEMA = (
     "product_id bigint, product_name string, category_id int, category_name string, "
     "subcategory_id int, subcategory_name string"
 )
-CUSTOMER_PANEL_SCHEMA = (
-    "customer_id bigint, purchase_value double, purchase_gap_days double, life_span_days int, "
-    "lifetime_value double, discount_lines bigint, discount_gap_days double, discount_rate_sum double, "
-    "discounted_spend_avg double, discounted_spend_sum double"
-)
+CUSTOMER_PANEL_SCHEMA = customers.PANEL_SCHEMA
 MONTHLY_TABLE_SCHEMA = (
     "order_year int, order_month int, orders bigint, lines bigint, income decimal(38,6), profit decimal(38,6)"
 )
