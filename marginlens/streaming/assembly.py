@@ -1,155 +1,39 @@
-"""Assemble order lines with their order header from two independent streams.
+"""Pair order lines with their order header across two independent streams.
 
 Lines can arrive before their header or long after it, and both streams can
-repeat rows.  ``assemble_orders`` keys both streams by ``order_id`` and keeps,
-per order, the latest header seen, the lines waiting for it and the ids of the
-lines already emitted (Spark's state store, checkpointed with the query).  It
-emits
-
-* one ``H`` event per order, when its first header arrives, and
-* one ``L`` event per distinct line, as soon as both the line and a header
-  are known, carrying the header's customer and order date.
-
-Per-order state is small (one order's line ids), and work is spread by the
-hash of ``order_id``, so a very active customer does not concentrate state.
+repeat rows.  Both are deduplicated on their keys with streaming
+``dropDuplicates`` and then joined with a stream-stream inner join on
+``order_id``.  All three operators keep their state in Spark's state store
+(checkpointed with the query): a line waits in the join state until its
+header arrives, however late, and a repeated line or header is dropped.
+
+There is no watermark: a line may arrive any time after its order, so the
+state is kept for every order.  Use the RocksDB state store provider for
+large state (``spark.sql.streaming.stateStore.providerClass``).
+
+The first header version that arrives supplies the customer and order date;
+an append-only result cannot be revised later, and those fields do not
+change between versions of an order.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-EVENT_SCHEMA = (
-    "kind string, order_id bigint, customer_id bigint, order_date timestamp_ntz, modified_at timestamp_ntz, "
-    "detail_id bigint, product_id bigint, order_qty int, line_total decimal(38,6), "
-    "unit_price_discount decimal(5,4)"
-)
-OUTPUT_SCHEMA = (
-    "kind string, order_id bigint, customer_id bigint, order_date timestamp_ntz, detail_id bigint, "
-    "product_id bigint, order_qty int, line_total decimal(38,6), unit_price_discount decimal(5,4)"
-)
-STATE_SCHEMA = "header string, emitted string, pending string"
-
-_OUTPUT_COLUMNS = [
-    "kind", "order_id", "customer_id", "order_date", "detail_id", "product_id", "order_qty", "line_total",
-    "unit_price_discount",
-]
-
-
-def header_events(order_headers: DataFrame) -> DataFrame:
-    """Header rows as assembly events."""
-    return order_headers.select(
-        F.lit("H").alias("kind"),
-        "order_id",
-        "customer_id",
-        "order_date",
-        "modified_at",
-        *[F.lit(None).cast(t).alias(c) for c, t in _line_types().items()],
-    )
-
-
-def line_events(order_details: DataFrame) -> DataFrame:
-    """Line rows as assembly events."""
-    return order_details.select(
-        F.lit("L").alias("kind"),
-        "order_id",
-        F.lit(None).cast("bigint").alias("customer_id"),
-        F.lit(None).cast("timestamp_ntz").alias("order_date"),
-        "modified_at",
-        *[F.col(c).cast(t).alias(c) for c, t in _line_types().items()],
-    )
-
-
-def _line_types() -> dict[str, str]:
-    return {
-        "detail_id": "bigint",
-        "product_id": "bigint",
-        "order_qty": "int",
-        "line_total": "decimal(38,6)",
-        "unit_price_discount": "decimal(5,4)",
-    }
-
 
-def _decimal_text(value) -> str | None:
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else str(value)
+HEADER_COLUMNS = ("order_id", "customer_id", "order_date")
+LINE_COLUMNS = ("order_id", "detail_id", "product_id", "order_qty", "line_total", "unit_price_discount")
 
 
-def _assemble_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (order_id,) = key
-    if state.exists:
-        header_json, emitted_json, pending_json = state.get
-    else:
-        header_json, emitted_json, pending_json = "null", "[]", "{}"
-    header = json.loads(header_json)
-    had_header = header is not None
-    emitted = set(json.loads(emitted_json))
-    pending: dict[str, dict] = json.loads(pending_json)
+def orders_once(order_headers: DataFrame) -> DataFrame:
+    """Each order once, from the first header version that arrives."""
+    return order_headers.select(*HEADER_COLUMNS).dropDuplicates(["order_id"])
 
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "H":
-                stamp = pd.Timestamp(row.modified_at).isoformat()
-                if header is None or stamp > header["modified_at"]:
-                    header = {
-                        "customer_id": int(row.customer_id),
-                        "order_date": pd.Timestamp(row.order_date).isoformat(),
-                        "modified_at": stamp,
-                    }
-            else:
-                detail = str(int(row.detail_id))
-                if detail not in emitted and detail not in pending:
-                    pending[detail] = {
-                        "product_id": None if pd.isna(row.product_id) else int(row.product_id),
-                        "order_qty": None if pd.isna(row.order_qty) else int(row.order_qty),
-                        "line_total": _decimal_text(row.line_total),
-                        "unit_price_discount": _decimal_text(row.unit_price_discount),
-                    }
 
-    out = []
-    if header is not None:
-        order_date = pd.Timestamp(header["order_date"])
-        if not had_header:
-            out.append(("H", order_id, header["customer_id"], order_date, None, None, None, None, None))
-        for detail, f in pending.items():
-            out.append(
-                (
-                    "L",
-                    order_id,
-                    header["customer_id"],
-                    order_date,
-                    int(detail),
-                    f["product_id"],
-                    f["order_qty"],
-                    None if f["line_total"] is None else Decimal(f["line_total"]),
-                    None if f["unit_price_discount"] is None else Decimal(f["unit_price_discount"]),
-                )
-            )
-            emitted.add(detail)
-        pending = {}
-    state.update((json.dumps(header), json.dumps(sorted(emitted)), json.dumps(pending)))
-    if not out:
-        return
-    frame = pd.DataFrame(out, columns=_OUTPUT_COLUMNS)
-    for c in ("order_id", "customer_id", "detail_id", "product_id"):
-        frame[c] = frame[c].astype("Int64")
-    frame["order_qty"] = frame["order_qty"].astype("Int32")
-    frame["order_date"] = pd.to_datetime(frame["order_date"])
-    yield frame
+def lines_once(order_details: DataFrame) -> DataFrame:
+    """Each line once, however often it is delivered."""
+    return order_details.select(*LINE_COLUMNS).dropDuplicates(["detail_id"])
 
 
-def assemble_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Stream of ``H`` and ``L`` events (see the module description) from header and line streams."""
-    events = header_events(order_headers).unionByName(line_events(order_details))
-    return events.groupBy("order_id").applyInPandasWithState(
-        _assemble_order,
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def assemble_lines(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
+    """Each distinct line with its order's customer and date, emitted once both have arrived."""
+    return lines_once(order_details).join(orders_once(order_headers), "order_id")

@@ -1,8 +1,8 @@
 """Live reports over streams of order headers and lines.
 
 Each job reads both tables as streams (for example a folder that receives
-new Parquet files in ``modified_at`` order), assembles lines with their
-header (``assembly.assemble_orders``), and writes results with exactly-once
+new Parquet files in ``modified_at`` order), pairs lines with their header
+(``assembly.assemble_lines``), and writes results with exactly-once
 guarantees: the query's checkpoint records progress and state, and every
 output is either Spark's transactional file sink or a table written per
 micro-batch id, so a restarted query never repeats or loses a result.
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.functions import expressions as X
 from marginlens.functions.joins import broadcast_if_bounded
-from marginlens.streaming.assembly import assemble_orders
+from marginlens.streaming.assembly import assemble_lines, orders_once
 
 ALERT_COLUMNS = (
     "detail_id", "order_id", "customer_id", "order_date", "product_id", "order_qty", "line_total",
@@ -52,12 +52,11 @@ def below_cost_alerts(order_headers: DataFrame, order_details: DataFrame, produc
     """Stream of alerts: one row per distinct line whose unit profit is at most zero.
 
     Loss is decided on the line alone (price against the static product
-    cost), so only loss lines enter the assembly state; the header supplies
-    the customer and order date.
+    cost), so only loss lines enter the join state; the header supplies the
+    customer and order date.
     """
     loss = _costed(order_details, products).where(X.unit_profit() <= 0).drop("standard_cost")
-    assembled = assemble_orders(order_headers, loss).where(F.col("kind") == "L")
-    return _costed(assembled, products).select(
+    return _costed(assemble_lines(order_headers, loss), products).select(
         "detail_id", "order_id", "customer_id", "order_date", "product_id", "order_qty", "line_total",
         "standard_cost", X.unit_profit().alias("unit_profit"),
     )
@@ -105,9 +104,7 @@ def start_discounted_cohort(
     batch after a failure rewrites the same rows.
     """
     discounted = order_details.where(F.col("unit_price_discount") > X.as_decimal(min_discount))
-    events = assemble_orders(order_headers, discounted).where(F.col("kind") == "L").select(
-        "customer_id", X.calendar_day().alias("discount_date")
-    )
+    events = assemble_lines(order_headers, discounted).select("customer_id", X.calendar_day().alias("discount_date"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -154,12 +151,15 @@ def start_monthly_performance(
     readers take the latest version.  A replayed batch rewrites its own
     version from the same previous one.
     """
-    events = _costed(assemble_orders(order_headers, order_details), products).select(
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        F.when(F.col("kind") == "L", F.col("line_total")).alias("line_total"),
-        F.when(F.col("kind") == "L", X.line_profit()).alias("line_profit"),
+    calendar = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
+    lines = _costed(assemble_lines(order_headers, order_details), products).select(
+        *calendar, "line_total", X.line_profit().alias("line_profit")
+    )
+    # every order once, so that months whose orders have no lines still appear
+    orders = orders_once(order_headers).select(
+        *calendar, F.lit(None).cast(X.MONEY_6).alias("line_total"), F.lit(None).cast(X.MONEY_6).alias("line_profit")
     )
+    events = lines.unionByName(orders)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
