@@ -27,3 +27,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     Larger inputs are returned unchanged and joined by shuffle.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def outer_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """``one`` left-outer-joined to ``many`` on ``key``, planned so that a hot key can be split.
+
+    Adaptive execution splits a skewed partition only on a side whose rows the
+    join may copy freely; for a left outer join that is the left side, not the
+    many side where a hot key piles up.  So the matches come from an inner
+    join (either side splittable), and the rows of ``one`` without a match from
+    an anti join against the distinct keys of ``many``, which are reduced
+    map-side first, so a hot key costs one row per map task.
+    """
+    matched = one.join(many, key, "inner")
+    unmatched = one.join(many.select(key).distinct(), key, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions import expressions as X
+from marginlens.functions.joins import outer_join_many
 from marginlens.sources.tables import SalesTables
 
 SALES_PANEL_SCHEMA = (
@@ -40,7 +41,7 @@ def sales_panel(t: SalesTables) -> DataFrame:
         "order_id", "detail_id", "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"
     )
     return (
-        orders.join(lines, "order_id", "left")
+        outer_join_many(orders, lines, "order_id")
         .join(products, "product_id", "left")
         .select(
             "order_id",

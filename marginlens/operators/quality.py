@@ -60,26 +60,32 @@ def late_arrival_report(t: SalesTables, lag_days: int = 30) -> DataFrame:
     limit = F.col("order_date") + F.make_dt_interval(days=F.lit(lag_days))
     lines = t.lines.select("order_id", "detail_id", "line_total", F.col("modified_at").alias("line_modified_at"))
     line_late = F.col("line_modified_at") > limit
-    per_order = (
-        orders.join(lines, "order_id", "left")
-        .groupBy("order_year", "order_month", "order_id")
+    # Orders and lines are counted separately per month, each with partial aggregation before
+    # its shuffle, so no task ever holds all lines of one large order.
+    order_counts = orders.groupBy("order_year", "order_month").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("order_modified_at") > limit).alias("late_orders"),
+    )
+    line_counts = (
+        orders.join(lines, "order_id")
+        .groupBy("order_year", "order_month")
         .agg(
-            F.max(F.col("order_modified_at") > limit).alias("order_late"),
-            F.count("detail_id").alias("lines"),
+            F.count("*").alias("lines"),
             F.count_if(line_late).alias("late_lines"),
             F.sum(F.when(line_late, F.col("line_total"))).alias("late_income"),
         )
     )
     return (
-        per_order.groupBy("order_year", "order_month")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if("order_late").alias("late_orders"),
-            F.sum("lines").alias("lines"),
-            F.sum("late_lines").alias("late_lines"),
-            F.sum("late_income").alias("late_income"),
+        order_counts.join(line_counts, ["order_year", "order_month"], "left")
+        .select(
+            "order_year",
+            "order_month",
+            "orders",
+            "late_orders",
+            F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
+            F.coalesce("late_lines", F.lit(0).cast("bigint")).alias("late_lines"),
+            "late_income",
         )
-        .select("order_year", "order_month", "orders", "late_orders", "lines", "late_lines", "late_income")
         .orderBy("order_year", "order_month")
     )
 

@@ -53,7 +53,7 @@ class SalesTables:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """One row per order line (``detail_id``), clustered by ``order_id``."""
+        """One row per order line (``detail_id``)."""
         return distinct_lines(self.order_details)
 
     @cached_property
@@ -116,8 +116,11 @@ def current_orders(order_headers: DataFrame) -> DataFrame:
 def distinct_lines(order_details: DataFrame) -> DataFrame:
     """One row per ``detail_id``; repeated copies of a line are identical.
 
-    Deduplicating on (``order_id``, ``detail_id``) is equivalent because copies
-    agree on every column, and a shuffle on ``order_id`` alone satisfies it, so
-    the lines arrive already clustered for the join with their orders.
+    The deduplication is an aggregate on ``detail_id`` alone, so copies are
+    collapsed inside each map task before the shuffle and the shuffle spreads
+    by line rather than by order: an order (or a group of copies) holding a
+    large share of all lines never lands in one task here.  The join with the
+    orders shuffles on ``order_id`` afterwards, where adaptive execution can
+    split a hot order.
     """
-    return order_details.repartition("order_id").dropDuplicates(["order_id", "detail_id"])
+    return order_details.dropDuplicates(["detail_id"])
