@@ -1,4 +1,4 @@
-"""Customer and order analytics: retention, approximate counts and quantiles, top customers.
+"""Customer and order analytics: retention, churn risk, approximate counts and quantiles, top customers.
 
 The approximate reports use Spark's mergeable sketches (HyperLogLog++ for
 distinct counts, Greenwald-Khanna summaries for percentiles), which combine
@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginlens.functions import expressions as X
 from marginlens.operators.customers import cohort_label, customer_metrics, for_every_customer
 from marginlens.sources.tables import SalesTables
 
@@ -110,3 +111,44 @@ def top_customers_by_value(t: SalesTables, k: int = 100) -> DataFrame:
         .select("position", "customer_id", "purchase_value", "order_count")
         .orderBy("position")
     )
+
+
+def customer_churn_risk(t: SalesTables, overdue_factor: float = 3.0, as_of=None) -> DataFrame:
+    """Customers whose time since their last order exceeds ``overdue_factor`` times their usual gap.
+
+    A customer's usual gap is the mean number of days between consecutive
+    distinct order days, so only customers with orders on at least two days
+    are judged.  ``as_of`` (a date) defaults to the latest order day in the
+    data; that single value is the only thing read back to the driver.  The
+    aggregation runs per (customer, day) and then per customer, both combined
+    map-side, so a customer with a very long history never lands whole in one
+    task.  Most overdue first.
+    """
+    days = t.orders.select("customer_id", X.calendar_day().alias("day"))
+    if as_of is None:
+        as_of = days.agg(F.max("day")).first()[0]
+    per_customer = (
+        days.distinct()
+        .groupBy("customer_id")
+        .agg(
+            F.count("day").alias("order_days"),
+            F.min("day").alias("first_order_date"),
+            F.max("day").alias("last_order_date"),
+        )
+        .where(F.col("order_days") >= 2)
+    )
+    mean_gap = F.datediff("last_order_date", "first_order_date").cast("double") / (F.col("order_days") - 1)
+    since_last = F.datediff(F.lit(as_of).cast("date"), F.col("last_order_date"))
+    return (
+        per_customer.select(
+            "customer_id",
+            "order_days",
+            "first_order_date",
+            "last_order_date",
+            mean_gap.alias("mean_gap_days"),
+            since_last.alias("days_since_last"),
+        )
+        .where(F.col("days_since_last") > F.lit(float(overdue_factor)) * F.col("mean_gap_days"))
+        .withColumn("overdue_ratio", X.double_ratio(F.col("days_since_last"), F.col("mean_gap_days")))
+        .orderBy(F.col("overdue_ratio").desc(), F.col("customer_id"))
+    )

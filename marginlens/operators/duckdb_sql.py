@@ -565,6 +565,60 @@ CUSTOMER_VALUE_STUDY_SQL = (
 )
 
 
+# Lines of current orders reduced to one row per order, for the channel reports.
+_ORDER_SUMMARY = _CURRENT + f""",
+order_summary AS (
+    SELECT d.order_id, count(*) AS n_lines, sum(d.line_total) AS income,
+           sum(CAST(d.line_total - p.standard_cost * d.order_qty AS DECIMAL(38, 6))) AS profit,
+           sum(CASE WHEN d.unit_price_discount > 0 THEN d.line_total ELSE 0 END) AS discounted_income,
+           count(CASE WHEN d.order_qty <> 0 THEN CASE WHEN {_NET_UNIT} - p.standard_cost <= 0 THEN 1 END END)
+               AS n_loss_lines
+    FROM lines_now d LEFT JOIN products p ON p.product_id = d.product_id
+    GROUP BY d.order_id
+)"""
+
+TERRITORY_PERFORMANCE_SQL = f"""WITH {_ORDER_SUMMARY}
+SELECT o.territory_id, CAST(year(o.order_date) AS INTEGER) AS order_year, count(*) AS orders,
+       coalesce(sum(s.n_lines), 0) AS lines, sum(s.income) AS income, sum(s.profit) AS profit,
+       sum(s.discounted_income) AS discounted_income,
+       CASE WHEN sum(s.income) <> 0 THEN CAST(sum(s.discounted_income) AS DOUBLE) / CAST(sum(s.income) AS DOUBLE) END
+           AS discount_share
+FROM orders_now o LEFT JOIN order_summary s ON s.order_id = o.order_id
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
+ONLINE_VS_OFFLINE_MARGIN_SQL = f"""WITH {_ORDER_SUMMARY},
+c AS (
+    SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, o.online_order, count(*) AS orders,
+           coalesce(sum(s.n_lines), 0) AS lines, sum(s.income) AS income, sum(s.profit) AS profit,
+           coalesce(sum(s.n_loss_lines), 0) AS loss_lines
+    FROM orders_now o LEFT JOIN order_summary s ON s.order_id = o.order_id
+    GROUP BY 1, 2
+)
+SELECT order_year, online_order, orders, lines, income, profit,
+       CASE WHEN income <> 0 THEN CAST(profit AS DOUBLE) / CAST(income AS DOUBLE) END AS margin,
+       loss_lines,
+       CASE WHEN lines <> 0 THEN CAST(loss_lines AS DOUBLE) / lines END AS loss_line_share
+FROM c ORDER BY 1, 2"""
+
+CUSTOMER_CHURN_RISK_SQL = f"""WITH {_CURRENT},
+days AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS day FROM orders_now),
+per_customer AS (
+    SELECT customer_id, count(day) AS order_days, min(day) AS first_order_date, max(day) AS last_order_date
+    FROM days GROUP BY customer_id HAVING count(day) >= 2
+),
+as_of AS (SELECT max(day) AS as_of FROM days),
+judged AS (
+    SELECT c.customer_id, c.order_days, c.first_order_date, c.last_order_date,
+           CAST(date_diff('day', c.first_order_date, c.last_order_date) AS DOUBLE) / (c.order_days - 1)
+               AS mean_gap_days,
+           date_diff('day', c.last_order_date, a.as_of) AS days_since_last
+    FROM per_customer c, as_of a
+)
+SELECT *, CAST(days_since_last AS DOUBLE) / mean_gap_days AS overdue_ratio
+FROM judged WHERE days_since_last > 3.0 * mean_gap_days
+ORDER BY overdue_ratio DESC, customer_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""
     suffix = "_SQL"

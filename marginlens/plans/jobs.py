@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import analytics, cohorts, customers, losses, models, panels, periods, products, quality
+from marginlens.operators import analytics, channels, cohorts, customers, losses, models, panels, periods, products, quality
 from marginlens.functions import sql_functions
 from marginlens.plans import studies
 from marginlens.sources import ingest, storage
@@ -378,6 +378,21 @@ def top_customers_by_value(spark: SparkSession, location: str, k: int = 100) ->
     return analytics.top_customers_by_value(_tables(spark, location), k)
 
 
+def customer_churn_risk(spark: SparkSession, location: str, overdue_factor: float = 3.0, as_of=None) -> DataFrame:
+    return analytics.customer_churn_risk(_tables(spark, location), overdue_factor, as_of)
+
+
+# ---------------------------------------------------------------- channels
+
+
+def territory_performance(spark: SparkSession, location: str) -> DataFrame:
+    return channels.territory_performance(_tables(spark, location))
+
+
+def online_vs_offline_margin(spark: SparkSession, location: str) -> DataFrame:
+    return channels.online_vs_offline_margin(_tables(spark, location))
+
+
 def lifetime_value_discount_regression(spark: SparkSession, location: str) -> DataFrame:
     return models.lifetime_value_regression(_tables(spark, location))
 

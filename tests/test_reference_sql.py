@@ -60,6 +60,8 @@ KEYS = {
     "duplicate_row_report": ("table_name",),
     "customer_monthly_retention": ("cohort_month", "months_after"),
     "top_customers_by_value": ("position",),
+    "territory_performance": ("territory_id", "order_year"),
+    "online_vs_offline_margin": ("order_year", "online_order"),
     "ingest_order_headers": ("order_id",),
     "ingest_order_details": ("detail_id",),
     "ingest_customers": ("customer_id",),
