@@ -18,6 +18,7 @@ from marginlens.operators.customers import (
     cohort_label,
     customer_metrics,
     customer_panel,
+    order_line_summary,
     restrict_to_cohort,
 )
 from marginlens.operators.panels import customer_subcategory_weights
@@ -170,3 +171,34 @@ def customer_value_by_gap_band(t: SalesTables, width: int = 50, min_discount: De
         )
         .orderBy("band_start")
     )
+
+
+def customer_value_by_discount_depth(t: SalesTables, width_pct: int = 5) -> DataFrame:
+    """Known customers with lines, grouped by ``width_pct``-point bands of their mean discount rate per line.
+
+    A customer's depth is the sum of the discount rates of all their lines over
+    the number of lines, so it weighs how often and how deeply they were
+    discounted together.  Per band: customers, mean depth, mean lifetime value
+    and mean purchase value.  The line figures are reduced per order, then per
+    customer, before they meet the customer panel in a one-to-one join.
+    """
+    per_order = order_line_summary(t).select("order_id", "n_lines", "rate_sum")
+    depth = (
+        t.orders.select("order_id", "customer_id")
+        .join(per_order, "order_id")
+        .groupBy("customer_id")
+        .agg(F.sum("n_lines").alias("lines"), F.sum("rate_sum").alias("rate_sum"))
+    )
+    panel = customer_panel(t, "all").select("customer_id", "lifetime_value", "purchase_value")
+    percent = (F.col("rate_sum") * 100).cast("double") / (F.col("lines") * width_pct)
+    return (
+        panel.join(depth, "customer_id")
+        .groupBy((F.floor(percent) * width_pct).cast("int").alias("band_start_pct"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg(X.double_ratio(F.col("rate_sum"), F.col("lines"))).alias("avg_discount_rate"),
+            F.avg("lifetime_value").alias("avg_lifetime_value"),
+            F.avg("purchase_value").alias("avg_purchase_value"),
+        )
+        .orderBy("band_start_pct")
+    )

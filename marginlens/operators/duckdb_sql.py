@@ -419,6 +419,17 @@ WHERE customer_id IN (SELECT customer_id FROM discounted) AND discount_gap_days
 GROUP BY 1"""
 
 
+DISCOUNT_DEPTH_LIFETIME_VALUE_SQL = f"""WITH {_CUSTOMER_METRICS},
+depth AS (
+    SELECT customer_id, count(*) AS lines, sum(unit_price_discount) AS rate_sum
+    FROM customer_lines GROUP BY customer_id
+)
+SELECT CAST(5 * floor(CAST(d.rate_sum * 100 AS DOUBLE) / (d.lines * 5)) AS INTEGER) AS band_start_pct,
+       count(*) AS customers, avg(CAST(d.rate_sum AS DOUBLE) / d.lines) AS avg_discount_rate,
+       avg(p.lifetime_value) AS avg_lifetime_value, avg(p.purchase_value) AS avg_purchase_value
+FROM customer_panel p JOIN depth d ON d.customer_id = p.customer_id
+GROUP BY 1 ORDER BY 1"""
+
 # ------------------------------------------------------------------ data quality and analytics
 
 ORDER_REVISION_AUDIT_SQL = """WITH versions AS (SELECT DISTINCT * FROM order_headers),

@@ -320,6 +320,10 @@ def customer_value_by_discount_gap_band(spark: SparkSession, location: str, widt
     return cohorts.customer_value_by_gap_band(_tables(spark, location), width, min_discount)
 
 
+def discount_depth_lifetime_value(spark: SparkSession, location: str, width_pct: int = 5) -> DataFrame:
+    return cohorts.customer_value_by_discount_depth(_tables(spark, location), width_pct)
+
+
 # ---------------------------------------------------------------- data quality
 
 

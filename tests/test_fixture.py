@@ -212,3 +212,12 @@ def test_customer_weighting(t):
     per_customer = cohorts.subcategory_customer_value(t, "discounted", weight="customers")
     helmets = {r["subcategory_name"]: r for r in per_customer.collect()}["Helmets"]
     assert _close(helmets["avg_customer_purchase_value"], (410 + 130) / 2)
+
+
+def test_customer_value_by_discount_depth(t):
+    # mean rate per line: customer 1 0.6/4, customer 3 0.7/3, customers 2 and 4 zero; customer 5 has no lines
+    got = rows(cohorts.customer_value_by_discount_depth(t), "band_start_pct", "customers")
+    assert got == [(0, 2), (15, 1), (20, 1)]
+    depth = {r["band_start_pct"]: r["avg_discount_rate"] for r in cohorts.customer_value_by_discount_depth(t).collect()}
+    assert depth[15] == pytest.approx(0.15)
+    assert depth[20] == pytest.approx(0.7 / 3)

@@ -52,6 +52,7 @@ KEYS = {
     "subcategory_value_per_customer": ("cohort", "subcategory_name"),
     "discount_cohort_comparison": ("cohort",),
     "customer_value_by_discount_gap_band": ("band_start",),
+    "discount_depth_lifetime_value": ("band_start_pct",),
     "order_revision_audit": ("order_id",),
     "late_arrival_report": ("order_year", "order_month"),
     "orphan_orders": ("order_id",),
@@ -71,7 +72,7 @@ KEYS = {
 }
 
 # Reports whose rows come in a promised order.
-ORDERED = {"monthly_performance", "monthly_income_rank", "top_loss_products", "monthly_performance_all_years"}
+ORDERED = {"discount_depth_lifetime_value", "monthly_performance", "monthly_income_rank", "top_loss_products", "monthly_performance_all_years"}
 
 SQL = reference_sql()
 
