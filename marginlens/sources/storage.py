@@ -8,6 +8,8 @@ written when ``dynamic_partitions`` is set.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -16,8 +18,15 @@ from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    A local session without one gets a new temporary folder, as all of it runs
+    on this machine; a cluster session without one is an error.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marginlens-"))
+    root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder is set; set spark.checkpoint.dir (or call "
