@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import decontamination, simhash_dedup, token_records
+from marginlens.llm import decontamination, license_scan, line_dedup, mixing, sharding, simhash_dedup, token_records
 from marginlens.sources.storage import fresh_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -54,3 +54,28 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join(c["items"], ","), 256).alias("items_sha256"),
         c["contaminated"].alias("contaminated"),
     )
+
+
+def license_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(_table(spark, location, "documents"))
+
+
+def source_mixture(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's chance to be drawn for a mixture raked by source, language and topic, and whether it is."""
+    mixed = mixing.mix_documents(_table(spark, location, "documents"))
+    return mixed.select("doc_id", "source", "lang", "mix.*")
+
+
+def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, copies of a text together."""
+    placed = sharding.assign_shards(_table(spark, location, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    cleaned = line_dedup.remove_shared_lines(_table(spark, location, "documents"), min_sites=10)
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")

@@ -74,9 +74,9 @@ def _encode(path: str, end_id: int, batches: Iterator[pd.DataFrame]) -> Iterator
     for rows in batches:
         for lo in range(0, len(rows), 256):
             part = rows.iloc[lo : lo + 256]
-            ids = encode.encode(part["text"].tolist())
-            known = part["known"].tolist()
-            frames = [frame(d if k else None, i + end, encode.dtype.itemsize) for d, k, i in zip(part["doc_id"].tolist(), known, ids)]
+            documents = zip(part["doc_id"].tolist(), part["known"].tolist(), part["text"])
+            width = encode.dtype.itemsize
+            frames = [frame(doc_id if known else None, encode.encode(text) + end, width) for doc_id, known, text in documents]
             yield pd.DataFrame({"frame": frames})
 
 

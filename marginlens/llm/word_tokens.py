@@ -9,32 +9,32 @@ from __future__ import annotations
 
 import os
 import re
-from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered in one Python worker; about 200 bytes each.
-MEMORY_WORDS = 1_000_000
+# Words remembered in one Python worker; about 250 bytes each.
+MEMORY_WORDS = 500_000
 
 # Unicode white space; str.split() also splits at the separators 1C-1F, which tokenizers keep.
-_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _KEPT = re.compile("[\x1c-\x1f]")
-_PROBES = ("a b", "A  bc.\n\n d", " x\ty ", "é ́e", "1 2 's t", "", " ")
+# A full stop or comma that does not follow a plain letter or figure.
+_LOOSE_STOP = re.compile("(?<![0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff])[.,]")
+# Stands between words that are encoded in one go.
+_MARK = "\x01"
+_PROBES = ("a b", "A  bc.\n\n d", " x\ty ", "\xe9 \u0301e", "1 2 's t, u.", "", " ")
 
 _encoders: dict[str, WordEncoder] = {}
 
 
 def split_words(text: str) -> list[str]:
-    """The parts of a text between white space."""
+    """The parts of a text that never share a token: those between white space, and stops behind words."""
+    if not _LOOSE_STOP.search(text):
+        text = text.replace(".", " .").replace(",", " ,")
     return [w for w in _SPACE.split(text) if w] if _KEPT.search(text) else text.split()
 
 
-def _only_letters(word: str) -> bool:
-    """Whether a word still has letters only after lower-casing and composing, as some letters leave a mark behind."""
-    return normalize("NFC", word.lower()).isalpha()
-
-
 class WordEncoder:
     """Encodes texts without special tokens; ``dtype`` is the little-endian type that holds any id."""
 
@@ -43,46 +43,40 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-        self.by_word = all(self._whole([t]) == [b"".join(self._whole(split_words(t)))] for t in _PROBES)
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
-    def _apart(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, encoded in one go with spaces between."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype=self.dtype).tobytes()
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        cuts = np.searchsorted([start for start, _ in found.offsets], starts) * self.dtype.itemsize
-        return [ids[i:j] for i, j in zip(cuts.tolist(), cuts[1:].tolist())]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words; a word and the full stops or commas behind it never share a token."""
-        cut = {w: w.rstrip(".,") for w in words}
-        cut = {w: (core, w[len(core) :]) for w, core in cut.items() if len(core) < len(w) and _only_letters(core)}
-        parts = {w for w in words if w not in cut}.union(*cut.values())
-        parts = [p for p in parts if p not in self.known]
-        for n in range(0, len(parts), 256):
-            some = parts[n : n + 256]
-            self.known.update(zip(some, self._apart(some)))
-        for word, (core, tail) in cut.items():
-            self.known[word] = self.known[core] + self.known[tail]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as bytes of ``dtype``; a null text has none."""
-        texts = [t or "" for t in texts]
+        self.mark = self._ids(_MARK)
+        self.by_word = len(self.mark) == 1 and all(
+            self._ids(t).tobytes() == b"".join(self._ids(w).tobytes() for w in split_words(t)) for t in _PROBES
+        )
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype=self.dtype)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words, encoded in one go with a mark between."""
+        ids = self._ids(f" {_MARK} ".join(words))
+        ends = np.flatnonzero(ids == self.mark[0])
+        if len(ends) != len(words) - 1:  # a word holds the mark
+            self.known.update((w, self._ids(w).tobytes()) for w in words)
+            return
+        size, data, start = self.dtype.itemsize, ids.tobytes(), 0
+        for word, end in zip(words, [*ends.tolist(), len(ids)]):
+            self.known[word] = data[start * size : end * size]
+            start = end + 1
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as bytes of ``dtype``; a null text has none."""
+        if not text:
+            return b""
         if not self.by_word:
-            return self._whole(texts)
-        out = []
-        for text in texts:
-            if len(self.known) > MEMORY_WORDS:
-                self.known.clear()
-            words = split_words(text)
-            if new := set(words).difference(self.known):
-                self._learn(new)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+            return self._ids(text).tobytes()
+        if len(self.known) > MEMORY_WORDS:
+            self.known.clear()
+        words = split_words(text)
+        new = list(set(words).difference(self.known))
+        for n in range(0, len(new), 256):
+            self._learn(new[n : n + 256])
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def encoder(path: str) -> WordEncoder:
