@@ -151,3 +151,9 @@ def mark_contamination(
         ((hit > 0) & (hit >= n_words * F.lit(least_share).cast("decimal(9,6)"))).alias("contaminated"),
     )
     return docs.withColumn(column, found).drop(*parts)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
+    """``docs`` without the contaminated ones; columns stay as they are."""
+    marked = mark_contamination(docs, benchmark, window, least_share, column="_contamination")
+    return marked.where(~F.col("_contamination.contaminated")).drop("_contamination")

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,9 +98,13 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = new
 
 
+def _matrix(units: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(units), dtype=np.float64).reshape(len(units), -1)
+
+
 def _search_block(rows: pd.DataFrame, grid: Grid, least: float) -> pd.DataFrame:
     """Links between the members of a block and the vectors that search it: (node, other, links)."""
-    unit = np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(len(rows), -1)
+    unit = _matrix(rows["unit"])
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     first, second = grid.detours(unit)
     own = first.argmin(1), second.argmin(1)
@@ -126,16 +131,25 @@ def _search_block(rows: pd.DataFrame, grid: Grid, least: float) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"node": [], "other": [], "links": []}, dtype="int64")
 
 
-def _units(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """Usable vectors as unit vectors: id and the vector as an array of doubles."""
-    vector = F.col(embedding).cast("array<double>")
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.select(F.col(vec_id).alias("vec_id"), vector.alias("v")).where(usable & (F.size("v") > 1))
-    rows = rows.withColumn("top", F.array_max(F.transform("v", F.abs))).where("top > 0")
-    scaled = F.transform("v", lambda x: x / F.col("top"))  # so that squares neither overflow nor vanish
-    rows = rows.withColumn("v", scaled)
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    return rows.select("vec_id", F.transform("v", lambda x: x / norm).alias("unit"))
+def _unit(vectors: pd.Series) -> pd.DataFrame:
+    """Unit vectors as bytes of doubles, and a 128-bit hash of each; null for vectors that have none."""
+    units = []
+    for vector in vectors:
+        unit = None
+        if vector is not None and len(vector) > 1:
+            v = np.asarray(vector, dtype=np.float64)
+            top = np.abs(v).max()
+            if 0 < top < np.inf:
+                v = v / top  # so that squares neither overflow nor vanish
+                unit = (v / np.linalg.norm(v) + 0.0).tobytes()  # adding zero leaves one kind of zero
+        units.append(unit)
+    return pd.DataFrame({"unit": units, "key": [u and xxhash.xxh3_128_digest(u) for u in units]}, dtype=object)
+
+
+def _units(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """Every vector as ``vec_id``, ``unit`` and ``key``."""
+    unit = F.pandas_udf(_unit, "unit binary, key binary").asNondeterministic()(F.col(embedding).cast("array<double>"))
+    return vectors.select(F.col(vec_id).alias("vec_id"), unit.alias("u")).select("vec_id", "u.unit", "u.key")
 
 
 def near_vectors(
@@ -152,34 +166,32 @@ def near_vectors(
     linked; repeated rows count as vectors of their own.  No vectors give no rows.
     """
     spark = vectors.sparkSession
-    units = _units(vectors, vec_id, embedding)
-    lengths = units.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    every = _units(vectors, vec_id, embedding)
+    units = every.where("unit is not null")
+    lengths = units.groupBy(F.octet_length("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = lengths["n"] if lengths else 0
     # equal vectors are searched once
     same = checkpointed(
-        units.where(F.size("unit") == length)
-        .groupBy("unit")
-        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
+        units.where(F.octet_length("unit") == length)
+        .groupBy("key")
+        .agg(F.first("unit").alias("unit"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     count = same.count()
     if not count:
-        return vectors.select(
-            F.col(vec_id).alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col(vec_id).alias("component_id"), F.lit(True).alias("kept")
-        )
-    sample = same.orderBy(F.xxhash64("unit")).limit(FIT_ROWS).select("unit").toPandas()
-    grid = fit_grid(np.stack(sample["unit"].tolist()), max(1, min(MAX_CODES, count // BAND_ROWS)), least, recall)
+        return _with_groups(every, same.select("key", F.lit(0).alias("n"), F.col("least_id").alias("component")))
+    sample = same.orderBy("key").limit(FIT_ROWS).select("unit").toPandas()
+    grid = fit_grid(_matrix(sample["unit"]), max(1, min(MAX_CODES, count // BAND_ROWS)), least, recall)
     sent = spark.sparkContext.broadcast(grid)
 
     def place(batches):
         for rows in batches:
-            unit = np.stack(rows["unit"].tolist()).astype(np.float64)
-            first, _ = sent.value.detours(unit)
+            first, _ = sent.value.detours(_matrix(rows["unit"]))
             yield pd.DataFrame(
                 {
                     "node": rows["node"],
                     "copies": rows["copies"],
-                    "unit": [u.tobytes() for u in unit],
+                    "unit": rows["unit"],
                     "home": first.argmin(1).astype("int32"),
                     "search": [np.flatnonzero(f <= sent.value.reach).astype("int32") for f in first],
                 }
@@ -210,15 +222,14 @@ def near_vectors(
     groups = connected_components(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = same.join(links, "node", "left").join(groups.select("node", "component"), "node", "left")
-    nodes = checkpointed(
-        nodes.select("unit", "least_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("group"))
-    )
+    links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    nodes = checkpointed(nodes.select("key", "least_id", links.alias("n"), F.coalesce("component", "node").alias("group")))
     least_ids = nodes.groupBy("group").agg(F.min("least_id").alias("component"))
-    nodes = nodes.join(least_ids, "group").select(F.col("unit").alias("_unit"), "n", "component")
-    vectors = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
-    return _result(units, vectors, nodes)
+    return _with_groups(every, nodes.join(least_ids, "group"))
 
 
-def _result(units: DataFrame, vectors: DataFrame, nodes: DataFrame) -> DataFrame:
-    linked = units.join(nodes, F.col("unit") == F.col("_unit"), "left")
-    return linked.select("vec_id", "n", "component")
+def _with_groups(every: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every vector with the links and component of its node; one without a node stands alone."""
+    found = every.select("vec_id", "key").join(nodes.select("key", "n", "component"), "key", "left")
+    found = found.select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import decontamination, license_scan, line_dedup, mixing, sharding, simhash_dedup, token_records
+from marginlens.llm import (
+    decontamination,
+    embedding_dedup,
+    license_scan,
+    line_dedup,
+    mixing,
+    sharding,
+    simhash_dedup,
+    token_counts,
+    token_records,
+    toxicity,
+)
 from marginlens.sources.storage import fresh_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +90,32 @@ def documents_without_boilerplate(spark: SparkSession, location: str) -> DataFra
     """Every document without the lines that ten or more sources share."""
     cleaned = line_dedup.remove_shared_lines(_table(spark, location, "documents"), min_sites=10)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def embedding_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector with its number of near vectors (cosine 0.9 or more) and the smallest vec_id of its group."""
+    return embedding_dedup.near_vectors(_table(spark, location, "embeddings"), least=0.9)
+
+
+def token_totals(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
+    """Documents and tokens by source and language, once the documents labelled as junk are withdrawn.
+
+    All documents arrive in one batch of changes; those with quality 0 leave again in a second one.
+    """
+    path = tokenizer_path(tokenizer)
+    version = os.path.basename(path).removesuffix(".json")
+    store = fresh_location(spark, "token-totals")
+    docs = _table(spark, location, "documents").select("doc_id", "source", "lang", "text")
+    junk = _table(spark, location, "labels").where("quality = 0")
+    token_counts.commit_batch(docs.withColumn("change", F.lit(1)), store, "arrived", path, version)
+    withdrawn = docs.join(junk, "doc_id", "left_semi").withColumn("change", F.lit(-1))
+    token_counts.commit_batch(withdrawn, store, "withdrawn", path, version)
+    return token_counts.corpus_totals(spark, store)
+
+
+def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with its probability of being toxic and severely so, and whether it counts as toxic."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, _table(spark, location, "labels"))
+    p = F.col("toxicity")
+    return scored.select("doc_id", p["toxic"].alias("p_toxic"), p["severe"].alias("p_severe"), p["rejected"].alias("toxic"))

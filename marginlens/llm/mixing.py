@@ -114,3 +114,8 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Target] | None = None,
         (draw < chance).alias("sampled"),
     )
     return found.withColumn(column, mix).drop("_cell", "_tokens", "_of", "_chance")
+
+
+def draw_mixture(docs: DataFrame, targets: Mapping[str, Target] | None = None, seed: int = 0) -> DataFrame:
+    """The documents drawn for the mixture; columns stay as they are."""
+    return mix_documents(docs, targets, seed, column="_mix").where("_mix.sampled").drop("_mix")
