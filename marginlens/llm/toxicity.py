@@ -32,6 +32,8 @@ TERMS = 256
 # Documents of either kind that a term must stand in to be weighed.
 LEAST_DOCS = 5
 FOLDS = 4
+# A clean document that is rejected weighs as much as this many toxic ones that are missed.
+CLEAN_WEIGHT = 3
 # Bytes of the beginnings that count as terms of a word.
 _BEGINNINGS = (3, 4, 5, 6)
 # Strength of the pull of all weights towards zero.
@@ -114,10 +116,10 @@ def _telling_terms(found: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def _least_mistakes(p: np.ndarray, toxic: np.ndarray) -> float:
-    """The probability that parts toxic from clean with the fewest mistakes, in the middle of the widest such gap."""
+    """The probability that parts toxic from clean with the least weight of mistakes, in the middle of the widest such gap."""
     order = np.argsort(p, kind="stable")
     p, toxic = p[order], toxic[order]
-    mistakes = np.cumsum(toxic)[:-1] + np.cumsum((1 - toxic)[::-1])[::-1][1:]  # with the cut behind each row
+    mistakes = np.cumsum(toxic)[:-1] + CLEAN_WEIGHT * np.cumsum((1 - toxic)[::-1])[::-1][1:]  # with the cut behind each row
     gap = np.diff(p)
     best = np.lexsort((-gap, np.where(gap > 0, mistakes, np.inf)))[0]
     return float((p[best] + p[best + 1]) / 2)
