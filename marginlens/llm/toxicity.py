@@ -89,7 +89,7 @@ class Chain:
 
     def matrix(self, found: list[np.ndarray]) -> np.ndarray:
         """Which of the chain's terms each document holds, given the terms of each."""
-        x = np.zeros((len(found), len(self.terms)))
+        x = np.zeros((len(found), len(self.terms)), dtype=np.float32)
         for row, terms in zip(x, found):
             row[np.isin(self.terms, terms)] = 1
         return x
@@ -103,15 +103,17 @@ class Chain:
 
 def _telling_terms(found: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Terms whose share of documents differs most between the two kinds, measured in standard errors."""
-    sizes = [len(terms) for terms in found]
-    terms, at = np.unique(np.concatenate(found), return_inverse=True)
-    bad = np.bincount(at, np.repeat(toxic, sizes), len(terms))
-    every = np.bincount(at, minlength=len(terms))
+    terms, every = np.unique(np.concatenate(found), return_counts=True)
+    bad_terms, bad_docs = np.unique(np.concatenate([t for t, bad in zip(found, toxic) if bad]), return_counts=True)
+    often = every >= LEAST_DOCS
+    bad = np.zeros(len(terms), dtype=np.int64)
+    bad[np.searchsorted(terms, bad_terms)] = bad_docs
+    terms, every, bad = terms[often], every[often], bad[often]
     n_bad, n = toxic.sum(), len(toxic)
     share = every / n
     error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n_bad + 1 / (n - n_bad)))
     gap = np.abs(bad / n_bad - (every - bad) / (n - n_bad)) / error
-    best = np.lexsort((terms, -np.where(every >= LEAST_DOCS, gap, 0)))[:TERMS]
+    best = np.lexsort((terms, -gap))[:TERMS]
     return np.sort(terms[best])
 
 
