@@ -9,6 +9,8 @@ kept with a probability in proportion to how much its cell has to grow.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +28,15 @@ Target = float | Mapping[str, float]
 
 def surface_topic(text: Column) -> Column:
     """A coarse topic by what a text shows: legal notices, contact data, markup or figures; else prose."""
+
+    def holds(*parts: str) -> Column:
+        return reduce(or_, [text.contains(part) for part in parts])
+
     return (
-        F.when(text.rlike(r"(?i)\blicen[sc]ed? |copyright|all rights reserved"), "legal")
-        .when(text.rlike(r"[\w.+-]+@\w+\.\w|https?://|www\."), "contact")
-        .when(text.rlike(r"</?[a-z]+>|[{};]\s*\n|\b(def|function|return) "), "markup")
-        .when(text.rlike(r"\d{4,}"), "figures")
+        F.when(holds("opyright", "icense", "icence", "ights reserved"), "legal")
+        .when(holds("http://", "https://", "www.") | (text.contains("@") & text.rlike(r"\w@\w+\.\w")), "contact")
+        .when(holds("</", "{", "/>"), "markup")
+        .when(text.rlike("[0-9]{4}"), "figures")
         .otherwise("prose")
     )
 
@@ -62,6 +68,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float = TOL
     proportion to the natural total to that power.  Values that a mapping leaves out
     get nothing.  Stops when a sweep changes no cell by more than ``tolerance``.
     """
+    cells = checkpointed(cells)  # the sums below read it several times
     for dim, target in targets.items():
         cells = _with_target(cells, dim, target)
     cells = checkpointed(cells.withColumn("weight", F.col("tokens").cast("double")))
