@@ -23,7 +23,7 @@ def _lines(text: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """What makes two lines equal: their text without white space around it; blank lines have no key."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
