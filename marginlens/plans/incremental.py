@@ -1,166 +1,155 @@
 """Incremental refresh of stored panels from newly arrived rows.
 
-Both refreshes keep a small state table holding the highest ``modified_at``
-processed (the watermark).  A run reads the rows written after it, finds the
-orders (sales panel) or customers (customer panel) they touch, recomputes
-only those from all their rows, and rewrites only the storage partitions that
-hold them: year partitions for the sales panel, hash buckets of the customer
-id for the customer panel.  The new watermark is recorded last, so a run
-that stops early is simply repeated: recomputation is idempotent and rows
-are never counted twice.  A run without new rows changes nothing.
+A stored panel is a set of partitions (years for the sales panel, hash buckets
+of the customer id for the customer panel), each lying in the folder of the run
+that wrote it.  A commit names the current folder of every partition and, for
+headers and lines apart, the highest ``modified_at`` taken in.  A run reads the
+rows written after that, recomputes the orders or customers they touch, writes
+the partitions that hold them to a folder of its own, and then adds one commit.
+
+Nothing in use is ever overwritten: a run that stops early leaves the panel as it
+was and is simply repeated.  A partition that loses its last row is no longer
+named.  Folders that no commit names any more stay where they are, for readers
+that still use them.  One refresh of a panel runs at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import customers, panels
 from marginlens.sources import storage
 from marginlens.sources.tables import SalesTables
 
-STATE_SCHEMA = "watermark timestamp_ntz, refreshed_at timestamp_ntz, run_id string"
+COMMIT_SCHEMA = (
+    "version bigint, headers_upto timestamp_ntz, lines_upto timestamp_ntz, partitions map<string, string>"
+)
 CUSTOMER_BUCKETS = 64
 
 
-def read_watermark(spark: SparkSession, state_path: str) -> dt.datetime | None:
-    """The highest ``modified_at`` already processed, or None before the first run."""
+def last_commit(spark: SparkSession, state_path: str) -> Row | None:
+    """The current commit of a stored panel, or None before the first one."""
     try:
-        state = storage.load_table(spark, state_path, STATE_SCHEMA)
-        return state.agg(F.max("watermark")).first()[0]
-    except AnalysisException:
+        commits = storage.load_table(spark, state_path, COMMIT_SCHEMA)
+        return commits.orderBy(F.desc("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def _record_watermark(spark: SparkSession, state_path: str, watermark: dt.datetime, run_id: str) -> None:
-    row = [(watermark, dt.datetime.now(), run_id)]
-    storage.save_table(spark.createDataFrame(row, STATE_SCHEMA), state_path, mode="append")
+def read_panel(spark: SparkSession, panel_path: str, state_path: str, schema: str) -> DataFrame:
+    """The rows of a stored panel as of its last commit."""
+    commit = last_commit(spark, state_path)
+    folders = [f"{panel_path}/{run}/part={part}" for part, run in sorted(commit.partitions.items())] if commit else []
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _highest_modification(t: SalesTables) -> dt.datetime | None:
-    headers = t.order_headers.select("modified_at")
-    lines = t.order_details.select("modified_at")
-    return headers.unionByName(lines).agg(F.max("modified_at")).first()[0]
+def _latest(rows: DataFrame) -> dt.datetime | None:
+    return rows.agg(F.max("modified_at")).first()[0]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _window(df: DataFrame, after: dt.datetime | None, upto: dt.datetime) -> DataFrame:
-    cond = F.col("modified_at") <= F.lit(upto).cast("timestamp_ntz")
-    if after is not None:
-        cond = cond & (F.col("modified_at") > F.lit(after).cast("timestamp_ntz"))
-    return df.where(cond)
+def _between(rows: DataFrame, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
+    """Rows written after ``after`` and not after ``upto``."""
+    rows = rows.where(F.col("modified_at") <= F.lit(upto).cast("timestamp_ntz"))
+    return rows if after is None else rows.where(F.col("modified_at") > F.lit(after).cast("timestamp_ntz"))
 
 
-def _as_of(t: SalesTables, upto: dt.datetime) -> SalesTables:
+def _of_orders(t: SalesTables, orders: DataFrame) -> SalesTables:
+    """The tables with all rows of ``orders`` only."""
     return t.with_tables(
-        order_headers=_window(t.order_headers, None, upto), order_details=_window(t.order_details, None, upto)
-    )
-
-
-def _touched_orders(t: SalesTables, after: dt.datetime, upto: dt.datetime) -> DataFrame:
-    return (
-        _window(t.order_headers, after, upto)
-        .select("order_id")
-        .unionByName(_window(t.order_details, after, upto).select("order_id"))
-        .distinct()
+        order_headers=t.order_headers.join(orders, "order_id", "left_semi"),
+        order_details=t.order_details.join(orders, "order_id", "left_semi"),
     )
 
 
-def _swap_partitions(spark: SparkSession, replacement: DataFrame, target: str, staging: str, partition_col: str) -> None:
-    # The target is also an input of ``replacement``, so the new partition contents are written
-    # to a staging folder first and then swapped in partition by partition.
-    storage.save_table(replacement, staging, partition_by=[partition_col], mode="errorifexists")
-    staged = spark.read.parquet(staging)
-    storage.save_table(
-        staged, target, partition_by=[partition_col], mode="overwrite", dynamic_partitions=True
+def _refresh(
+    t: SalesTables,
+    panel_path: str,
+    state_path: str,
+    schema: str,
+    key: str,
+    part: Column,
+    build: Callable[[SalesTables], DataFrame],
+    touched_keys: Callable[[SalesTables, DataFrame], DataFrame],
+    tables_of: Callable[[SalesTables, DataFrame], SalesTables],
+) -> DataFrame:
+    spark = t.spark
+    last = last_commit(spark, state_path)
+    upto = _latest(t.order_headers), _latest(t.order_details)
+    since = (last.headers_upto, last.lines_upto) if last else (None, None)
+    if all(new is None or (old is not None and new <= old) for new, old in zip(upto, since)):
+        return read_panel(spark, panel_path, state_path, schema)
+    # rows that arrive while this runs are left to the next refresh
+    t = t.with_tables(
+        order_headers=_between(t.order_headers, None, upto[0]), order_details=_between(t.order_details, None, upto[1])
     )
+    part = F.coalesce(part.cast("string"), F.lit("none"))
+    if last is None:
+        live, rewritten, rows = {}, set(), build(t)
+    else:
+        live = last.partitions
+        headers = _between(t.order_headers, since[0], upto[0]).select("order_id")
+        lines = _between(t.order_details, since[1], upto[1]).select("order_id")
+        touched = storage.checkpointed(touched_keys(t, headers.unionByName(lines).distinct()))
+        fresh = storage.checkpointed(build(tables_of(t, touched)).join(touched, key, "left_semi"))
+        stored = read_panel(spark, panel_path, state_path, schema)
+        held = stored.join(touched, key, "left_semi").select(part.alias("part"))
+        rewritten = {r.part for r in held.union(fresh.select(part.alias("part"))).distinct().collect()}
+        kept = stored.where(part.isin(sorted(rewritten))).join(touched, key, "left_anti")
+        rows = kept.unionByName(fresh)
+    run = uuid.uuid4().hex
+    storage.save_table(rows.withColumn("part", part), f"{panel_path}/{run}", partition_by=["part"])
+    written = spark.read.schema("part string").parquet(f"{panel_path}/{run}").distinct().collect()
+    current = {p: r for p, r in live.items() if p not in rewritten} | {r.part: run for r in written}
+    version = last.version + 1 if last else 1
+    reached = [max(filter(None, pair), default=None) for pair in zip(upto, since)]
+    commit = spark.createDataFrame([(version, *reached, current)], COMMIT_SCHEMA)
+    storage.save_table(commit.coalesce(1), state_path, mode="append")  # one file: there as a whole or not at all
+    return read_panel(spark, panel_path, state_path, schema)
 
 
 def refresh_sales_panel(t: SalesTables, panel_path: str, state_path: str) -> DataFrame:
-    """Bring the year-partitioned sales panel at ``panel_path`` up to date with ``t`` and return it."""
-    spark = t.spark
-    run_id = uuid.uuid4().hex
-    high = _highest_modification(t)
-    watermark = read_watermark(spark, state_path)
-    if high is not None and (watermark is None or not _table_exists(spark, panel_path)):
-        storage.save_table(
-            panels.sales_panel(_as_of(t, high)), panel_path, partition_by=["order_year"], mode="overwrite"
-        )
-        _record_watermark(spark, state_path, high, run_id)
-    elif high is not None and high > watermark:
-        touched = _touched_orders(t, watermark, high)
-        current = _as_of(t, high)
-        subset = current.with_tables(
-            order_headers=current.order_headers.join(touched, "order_id", "left_semi"),
-            order_details=current.order_details.join(touched, "order_id", "left_semi"),
-        )
-        fresh = panels.sales_panel(subset)
-        stored = storage.load_table(spark, panel_path, panels.SALES_PANEL_SCHEMA)
-        years = sorted(
-            r[0]
-            for r in stored.join(touched, "order_id", "left_semi")
-            .select("order_year")
-            .unionByName(fresh.select("order_year"))
-            .distinct()
-            .collect()
-            if r[0] is not None
-        )
-        kept = stored.where(F.col("order_year").isin(years)).join(touched, "order_id", "left_anti")
-        replacement = kept.unionByName(fresh)
-        _swap_partitions(spark, replacement, panel_path, f"{state_path}_staging/{run_id}", "order_year")
-        _record_watermark(spark, state_path, high, run_id)
-    return storage.load_table(spark, panel_path, panels.SALES_PANEL_SCHEMA)
-
-
-def _bucket(col: str = "customer_id", buckets: int = CUSTOMER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    """Bring the sales panel at ``panel_path`` up to date with ``t`` and return it."""
+    return _refresh(
+        t,
+        panel_path,
+        state_path,
+        panels.SALES_PANEL_SCHEMA,
+        key="order_id",
+        part=F.col("order_year"),
+        build=panels.sales_panel,
+        touched_keys=lambda t, orders: orders,
+        tables_of=_of_orders,
+    )
 
 
 def refresh_customer_panel(t: SalesTables, panel_path: str, state_path: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
     """Bring the customer panel at ``panel_path`` up to date with ``t`` and return it.
 
-    The panel is stored partitioned by a hash bucket of the customer id, so a
-    refresh rewrites only the buckets of customers whose orders or lines
-    changed.
+    A customer is touched when any version of a changed order names them.  Their
+    figures are recomputed from all versions of all their orders, so an order that
+    has moved to another customer counts for that one only.  ``buckets`` must stay
+    the same for the life of a stored panel.
     """
-    spark = t.spark
-    run_id = uuid.uuid4().hex
-    high = _highest_modification(t)
-    watermark = read_watermark(spark, state_path)
-    if high is not None and (watermark is None or not _table_exists(spark, panel_path)):
-        full = customers.customer_panel(_as_of(t, high)).withColumn("customer_bucket", _bucket(buckets=buckets))
-        storage.save_table(full, panel_path, partition_by=["customer_bucket"], mode="overwrite")
-        _record_watermark(spark, state_path, high, run_id)
-    elif high is not None and high > watermark:
-        current = _as_of(t, high)
-        touched_orders = _touched_orders(t, watermark, high)
-        touched = (
-            current.order_headers.join(touched_orders, "order_id", "left_semi").select("customer_id").distinct()
-        )
-        their_headers = current.order_headers.join(touched, "customer_id", "left_semi")
-        subset = current.with_tables(
-            order_headers=their_headers,
-            order_details=current.order_details.join(their_headers.select("order_id"), "order_id", "left_semi"),
-        )
-        fresh = customers.customer_panel(subset).withColumn("customer_bucket", _bucket(buckets=buckets))
-        stored = spark.read.parquet(panel_path)
-        touched_buckets = sorted(
-            r[0] for r in touched.select(_bucket(buckets=buckets).alias("b")).distinct().collect()
-        )
-        kept = stored.where(F.col("customer_bucket").isin(touched_buckets)).join(touched, "customer_id", "left_anti")
-        replacement = kept.select(*fresh.columns).unionByName(fresh)
-        _swap_partitions(spark, replacement, panel_path, f"{state_path}_staging/{run_id}", "customer_bucket")
-        _record_watermark(spark, state_path, high, run_id)
-    return storage.load_table(spark, panel_path, customers.PANEL_SCHEMA)
 
+    def their_tables(t: SalesTables, touched: DataFrame) -> SalesTables:
+        return _of_orders(t, t.order_headers.join(touched, "customer_id", "left_semi").select("order_id").distinct())
+
+    return _refresh(
+        t,
+        panel_path,
+        state_path,
+        customers.PANEL_SCHEMA,
+        key="customer_id",
+        part=F.pmod(F.xxhash64("customer_id"), F.lit(buckets)),
+        build=customers.customer_panel,
+        touched_keys=lambda t, orders: t.order_headers.join(orders, "order_id", "left_semi").select("customer_id").distinct(),
+        tables_of=their_tables,
+    )

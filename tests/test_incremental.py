@@ -48,7 +48,8 @@ def test_sales_panel_refresh(spark, full, scratch):
     refreshed = incremental.refresh_sales_panel(full, panel, state)
     expected = _sorted(panels.sales_panel(full))
     assert _sorted(refreshed) == expected
-    assert incremental.read_watermark(spark, state) == dt.datetime(2015, 3, 1)
+    commit = incremental.last_commit(spark, state)
+    assert (commit.headers_upto, commit.lines_upto) == (dt.datetime(2015, 3, 1), dt.datetime(2015, 3, 1))
     again = incremental.refresh_sales_panel(full, panel, state)
     assert _sorted(again) == expected
     assert spark.read.parquet(state).count() == 2  # the run without new rows recorded nothing
@@ -61,3 +62,55 @@ def test_customer_panel_refresh(spark, full, scratch):
     expected = _sorted(customers.customer_panel(full))
     assert _sorted(refreshed) == expected
     assert _sorted(incremental.refresh_customer_panel(full, panel, state, buckets=4)) == expected
+
+
+
+REFRESHES = [(incremental.refresh_sales_panel, panels.sales_panel), (incremental.refresh_customer_panel, customers.customer_panel)]
+
+
+@pytest.mark.parametrize("refresh, build", REFRESHES)
+def test_tables_that_arrive_at_different_speeds(spark, full, scratch, refresh, build):
+    lines_behind = full.with_tables(order_details=_as_of(full, CUTOFF).order_details)
+    for t in (lines_behind, full):
+        found = refresh(t, f"{scratch}/panel", f"{scratch}/state")
+        assert _sorted(found) == _sorted(build(t))
+
+
+@pytest.mark.parametrize("refresh, build", REFRESHES)
+def test_an_order_that_moves_to_another_year_and_customer(spark, full, scratch, refresh, build):
+    # order 4 is the only one of 2011
+    moved = fixture.header_row(4, 3, dt.datetime(2012, 8, 15), D("70"), dt.datetime(2016, 1, 1))
+    later = full.with_tables(order_headers=full.order_headers.union(spark.createDataFrame([moved], schemas.ORDER_HEADERS)))
+    # then another order of the customer who had it first
+    other = fixture.header_row(5, 2, dt.datetime(2013, 8, 16), D("30"), dt.datetime(2016, 2, 1))
+    last = later.with_tables(order_headers=later.order_headers.union(spark.createDataFrame([other], schemas.ORDER_HEADERS)))
+    for t in (full, later, last):
+        found = refresh(t, f"{scratch}/panel", f"{scratch}/state")
+        assert _sorted(found) == _sorted(build(t))
+
+
+@pytest.mark.parametrize("refresh, build", REFRESHES)
+@pytest.mark.parametrize("written", [0, 1])
+def test_a_refresh_that_stops_is_repeated(spark, full, scratch, monkeypatch, refresh, build, written):
+    early = _as_of(full, CUTOFF)
+    args = f"{scratch}/panel", f"{scratch}/state"
+    before = _sorted(refresh(early, *args))
+    save, calls = incremental.storage.save_table, []
+
+    def stop(*a, **k):
+        if len(calls) == written:  # before the partitions are written, or before the commit
+            raise RuntimeError("stopped")
+        calls.append(a)
+        return save(*a, **k)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.storage, "save_table", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh(full, *args)
+    assert _sorted(refresh(early, *args)) == before
+    assert _sorted(refresh(full, *args)) == _sorted(build(full))
+
+
+def test_tables_without_rows_give_an_empty_panel(spark, full, scratch):
+    none = full.with_tables(order_headers=full.order_headers.limit(0), order_details=full.order_details.limit(0))
+    assert incremental.refresh_sales_panel(none, f"{scratch}/panel", f"{scratch}/state").count() == 0
