@@ -22,8 +22,8 @@ def unit_net_price(line_total: str = "line_total", qty: str = "order_qty") -> Co
 
 
 def unit_profit(line_total: str = "line_total", qty: str = "order_qty", cost: str = "standard_cost") -> Column:
-    """Net unit price minus unit cost; null when the quantity is 0 or an operand is null."""
-    return (unit_net_price(line_total, qty) - F.col(cost)).cast(MONEY_6)
+    """Net unit price minus unit cost, rounded once to 6 places; null when the quantity is 0 or an operand is null."""
+    return F.try_divide(line_profit(line_total, qty, cost), F.col(qty)).cast(MONEY_6)
 
 
 def line_profit(line_total: str = "line_total", qty: str = "order_qty", cost: str = "standard_cost") -> Column:

@@ -29,7 +29,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def outer_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+def outer_join_many(one: DataFrame, many: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """``one`` left-outer-joined to ``many`` on ``key``, planned so that a hot key can be split.
 
     Adaptive execution splits a skewed partition only on a side whose rows the
@@ -37,8 +37,9 @@ def outer_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
     many side where a hot key piles up.  So the matches come from an inner
     join (either side splittable), and the rows of ``one`` without a match from
     an anti join against the distinct keys of ``many``, which are reduced
-    map-side first, so a hot key costs one row per map task.
+    map-side first, so a hot key costs one row per map task.  ``keys`` may give the
+    keys of ``many`` from a cheaper table, with repeats or not.
     """
     matched = one.join(many, key, "inner")
-    unmatched = one.join(many.select(key).distinct(), key, "left_anti")
+    unmatched = one.join((many if keys is None else keys).select(key).distinct(), key, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

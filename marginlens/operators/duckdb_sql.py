@@ -23,12 +23,18 @@ orders_now AS (
 ),
 lines_now AS (SELECT DISTINCT * FROM order_details)"""
 
-# Line total / quantity rounded half away from zero to 6 places, exactly.
-_NET_UNIT = """CAST(CAST(
-    sign(CAST(d.line_total * 1000000 AS HUGEINT)) * sign(d.order_qty)
-    * ((abs(CAST(d.line_total * 1000000 AS HUGEINT)) * 2 + abs(d.order_qty)) // (2 * abs(d.order_qty)))
+
+def _per_unit(amount: str) -> str:
+    """An amount / quantity, rounded half away from zero to 6 places, exactly."""
+    return f"""CAST(CAST(
+    sign(CAST(({amount}) * 1000000 AS HUGEINT)) * sign(d.order_qty)
+    * ((abs(CAST(({amount}) * 1000000 AS HUGEINT)) * 2 + abs(d.order_qty)) // (2 * abs(d.order_qty)))
     AS DECIMAL(31, 0)) * 0.000001 AS DECIMAL(38, 6))"""
 
+
+_NET_UNIT = _per_unit("d.line_total")
+_UNIT_PROFIT = _per_unit("d.line_total - p.standard_cost * d.order_qty")
+
 _PANEL = _CURRENT + f""",
 panel AS (
     SELECT o.order_id, d.detail_id, o.order_date,
@@ -36,7 +42,7 @@ panel AS (
            CAST(month(o.order_date) AS INTEGER) AS order_month,
            o.subtotal, d.order_qty, d.product_id, d.unit_price, d.unit_price_discount, d.line_total,
            p.product_name, p.standard_cost,
-           CASE WHEN d.order_qty <> 0 THEN CAST({_NET_UNIT} - p.standard_cost AS DECIMAL(38, 6)) END AS unit_profit,
+           CASE WHEN d.order_qty <> 0 THEN {_UNIT_PROFIT} END AS unit_profit,
            CAST(d.line_total - p.standard_cost * d.order_qty AS DECIMAL(38, 6)) AS line_profit,
            CASE WHEN d.order_qty <> 0 THEN {_NET_UNIT} END AS net_unit_price
     FROM orders_now o
@@ -582,7 +588,7 @@ order_summary AS (
     SELECT d.order_id, count(*) AS n_lines, sum(d.line_total) AS income,
            sum(CAST(d.line_total - p.standard_cost * d.order_qty AS DECIMAL(38, 6))) AS profit,
            sum(CASE WHEN d.unit_price_discount > 0 THEN d.line_total ELSE 0 END) AS discounted_income,
-           count(CASE WHEN d.order_qty <> 0 THEN CASE WHEN {_NET_UNIT} - p.standard_cost <= 0 THEN 1 END END)
+           count(CASE WHEN d.order_qty <> 0 THEN CASE WHEN {_UNIT_PROFIT} <= 0 THEN 1 END END)
                AS n_loss_lines
     FROM lines_now d LEFT JOIN products p ON p.product_id = d.product_id
     GROUP BY d.order_id
@@ -638,3 +644,11 @@ def reference_sql() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith(suffix) and not name.startswith("_") and isinstance(value, str)
     }
+
+SEASONAL_PROMOTION_REPORT_SQL = f"""WITH {_PANEL},{_HIERARCHY}
+SELECT b.order_year, b.order_month, h.subcategory_id, h.subcategory_name, b.unit_price_discount > 0 AS discounted,
+       count(*) AS lines, CAST(sum(b.order_qty) AS BIGINT) AS units,
+       CAST(sum(b.line_total) AS DECIMAL(38, 6)) AS income, CAST(sum(b.line_profit) AS DECIMAL(38, 6)) AS profit
+FROM panel b LEFT JOIN hierarchy h ON h.product_id = b.product_id
+WHERE b.detail_id IS NOT NULL
+GROUP BY ALL"""

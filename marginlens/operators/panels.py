@@ -41,7 +41,7 @@ def sales_panel(t: SalesTables) -> DataFrame:
         "order_id", "detail_id", "product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"
     )
     return (
-        outer_join_many(orders, lines, "order_id")
+        outer_join_many(orders, lines, "order_id", keys=t.order_details)
         .join(products, "product_id", "left")
         .select(
             "order_id",

@@ -94,9 +94,8 @@ def full_year_comparison(panel: DataFrame, years: tuple[int, int] = (2012, 2013)
 def monthly_totals(panel: DataFrame) -> DataFrame:
     """Every (year, month) with an order: order count, line count, income and profit.
 
-    The first aggregation is per order; the panel is already clustered by
-    ``order_id`` so it needs no shuffle, and the monthly aggregation that
-    follows combines partial results of a few rows per task.
+    The first aggregation is per order, so the monthly one that follows counts
+    orders without a distinct count and combines a few rows per task.
     """
     per_order = panel.groupBy("order_year", "order_month", "order_id").agg(
         F.count("detail_id").alias("lines"),
@@ -165,3 +164,23 @@ def loss_making_months(panel: DataFrame) -> DataFrame:
         .orderBy("order_year", "order_month")
     )
 
+
+def seasonal_promotions(panel: DataFrame, hierarchy: DataFrame, min_discount: float = 0) -> DataFrame:
+    """Lines, units, income and profit per month and subcategory, discounted and full-price lines apart.
+
+    A line is discounted when its discount rate is above ``min_discount``.  Lines
+    whose product has no known subcategory form a group of their own.
+    """
+    subcategories = hierarchy.select("product_id", "subcategory_id", "subcategory_name")
+    discounted = F.col("unit_price_discount") > X.as_decimal(min_discount)
+    return (
+        panel.where(F.col("detail_id").isNotNull())
+        .join(subcategories, "product_id", "left")
+        .groupBy("order_year", "order_month", "subcategory_id", "subcategory_name", discounted.alias("discounted"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("order_qty").alias("units"),
+            income().cast(X.MONEY_6).alias("income"),
+            profit().cast(X.MONEY_6).alias("profit"),
+        )
+    )

@@ -17,11 +17,10 @@ def order_revision_audit(order_headers: DataFrame) -> DataFrame:
     """Orders with two or more distinct versions: how many, and what changed from first to current.
 
     Copies share (``order_id``, ``modified_at``), so versions are counted on
-    that pair.  One shuffle on ``order_id`` serves both aggregation levels.
+    that pair; they are combined before the first shuffle.
     """
     versions = (
-        order_headers.repartition("order_id")
-        .groupBy("order_id", "modified_at")
+        order_headers.groupBy("order_id", "modified_at")
         .agg(F.max("status").alias("status"), F.max("subtotal").alias("subtotal"))
     )
     version = F.struct("modified_at", "status", "subtotal")
@@ -126,7 +125,9 @@ def subtotal_reconciliation(t: SalesTables, tolerance: str = "0.0001") -> DataFr
 def name_key(col: str = "product_name"):
     """Match key of a name: surrounding white space removed and letters case-folded."""
     trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
-    return F.lower(F.upper(trimmed))
+    folded = F.lower(F.upper(trimmed))
+    # the sharp s and the final sigma, which lower-casing leaves or makes
+    return F.replace(F.replace(folded, F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
 
 
 def duplicate_product_names(products: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
         reports.append(
             per_row.agg(
                 F.lit(name).alias("table_name"),
-                F.sum("_n").cast("bigint").alias("rows"),
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                 F.count("*").alias("distinct_rows"),
                 F.count_distinct(key).alias("distinct_keys"),
             )

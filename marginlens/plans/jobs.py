@@ -1,7 +1,8 @@
 """Job entry points: each report as a function of (spark, location, parameters).
 
 ``location`` is the folder holding the raw tables (``order_headers.parquet``
-and so on).  Jobs that store a result take a ``target`` folder; without one
+and so on).  The period reports read a stored sales panel instead when ``panel``
+names its folder.  Jobs that store a result take a ``target`` folder; without one
 they write to a new folder under the cluster's shared checkpoint folder.
 Every job returns a DataFrame; nothing is collected to the driver.
 """
@@ -33,7 +34,10 @@ def _tables(spark: SparkSession, location: str) -> SalesTables:
     return load_tables(spark, location)
 
 
-def _panel(spark: SparkSession, location: str) -> DataFrame:
+def _panel(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    """The sales panel stored at ``panel``, or built from the raw tables without one."""
+    if panel:
+        return storage.load_table(spark, panel, SALES_PANEL_SCHEMA)
     return panels.sales_panel(_tables(spark, location))
 
 
@@ -82,33 +86,33 @@ def customer_subcategories(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- periods
 
 
-def monthly_performance(spark: SparkSession, location: str, year: int = 2013) -> DataFrame:
-    return periods.monthly_performance(_panel(spark, location), year)
+def monthly_performance(spark: SparkSession, location: str, year: int = 2013, panel: str | None = None) -> DataFrame:
+    return periods.monthly_performance(_panel(spark, location, panel), year)
 
 
-def monthly_income_rank(spark: SparkSession, location: str, year: int = 2012) -> DataFrame:
-    return periods.monthly_income_rank(_panel(spark, location), year)
+def monthly_income_rank(spark: SparkSession, location: str, year: int = 2012, panel: str | None = None) -> DataFrame:
+    return periods.monthly_income_rank(_panel(spark, location, panel), year)
 
 
-def second_half_by_year(spark: SparkSession, location: str, years=(2011, 2013), months=(7, 12)) -> DataFrame:
-    return periods.second_half_by_year(_panel(spark, location), years, months)
+def second_half_by_year(spark: SparkSession, location: str, years=(2011, 2013), months=(7, 12), panel: str | None = None) -> DataFrame:
+    return periods.second_half_by_year(_panel(spark, location, panel), years, months)
 
 
-def first_half_by_year(spark: SparkSession, location: str, years=(2012, 2014), months=(1, 6)) -> DataFrame:
-    return periods.first_half_by_year(_panel(spark, location), years, months)
+def first_half_by_year(spark: SparkSession, location: str, years=(2012, 2014), months=(1, 6), panel: str | None = None) -> DataFrame:
+    return periods.first_half_by_year(_panel(spark, location, panel), years, months)
 
 
-def full_year_comparison(spark: SparkSession, location: str, years=(2012, 2013)) -> DataFrame:
-    return periods.full_year_comparison(_panel(spark, location), years)
+def full_year_comparison(spark: SparkSession, location: str, years=(2012, 2013), panel: str | None = None) -> DataFrame:
+    return periods.full_year_comparison(_panel(spark, location, panel), years)
 
 
 def monthly_performance_all_years(
-    spark: SparkSession, location: str, target: str | None = None, replace: bool = False
+    spark: SparkSession, location: str, target: str | None = None, replace: bool = False, panel: str | None = None
 ) -> DataFrame:
     """Store the monthly table partitioned by year and return it."""
     target = target or storage.fresh_location(spark, "monthly_performance")
     storage.save_table(
-        periods.monthly_performance_all_years(_panel(spark, location)),
+        periods.monthly_performance_all_years(_panel(spark, location, panel)),
         target,
         partition_by=["order_year"],
         mode="overwrite" if replace else "errorifexists",
@@ -116,20 +120,28 @@ def monthly_performance_all_years(
     return storage.load_table(spark, target, MONTHLY_TABLE_SCHEMA).orderBy("order_year", "order_month")
 
 
-def quarterly_performance(spark: SparkSession, location: str) -> DataFrame:
-    return periods.quarterly_performance(_panel(spark, location))
+def quarterly_performance(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    return periods.quarterly_performance(_panel(spark, location, panel))
 
 
-def revenue_growth_yoy(spark: SparkSession, location: str) -> DataFrame:
-    return periods.revenue_growth_yoy(_panel(spark, location))
+def revenue_growth_yoy(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    return periods.revenue_growth_yoy(_panel(spark, location, panel))
 
 
-def seasonal_peak_months(spark: SparkSession, location: str) -> DataFrame:
-    return periods.seasonal_peak_months(_panel(spark, location))
+def seasonal_peak_months(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    return periods.seasonal_peak_months(_panel(spark, location, panel))
 
 
-def loss_making_months(spark: SparkSession, location: str) -> DataFrame:
-    return periods.loss_making_months(_panel(spark, location))
+def loss_making_months(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    return periods.loss_making_months(_panel(spark, location, panel))
+
+
+def seasonal_promotion_report(
+    spark: SparkSession, location: str, min_discount: Decimal | float = 0, panel: str | None = None
+) -> DataFrame:
+    t = _tables(spark, location)
+    hierarchy = t.per_product(panels.product_hierarchy(t))
+    return periods.seasonal_promotions(_panel(spark, location, panel), hierarchy, min_discount)
 
 
 # ---------------------------------------------------------------- losses
