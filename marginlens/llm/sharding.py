@@ -1,7 +1,7 @@
 """Shards of equal size for documents whose copies stay together, by Karmarkar-Karp differencing.
 
-Documents with equal texts form a group that should not be divided.  Large groups
-are placed one by one; small ones are first gathered into bundles by a hash, so
+Documents with equal texts form a group that is not divided unless it is larger than
+a whole shard.  Large groups are placed one by one; small ones are first gathered into bundles by a hash, so
 what is placed stays a few thousand items however large the corpus.  Differencing
 takes the two partial partitions with the largest spread and joins them in
 opposite order, the fullest shard of one with the emptiest of the other, until one
@@ -20,6 +20,8 @@ from marginlens.sources.storage import checkpointed
 
 # Bundles of small groups for each shard; a group larger than such a bundle's share is placed alone.
 BUNDLES = 256
+# Parts for each shard's worth of a group that no shard can hold.
+PARTS = 8
 # Rows of a shard that one task numbers.
 SLOT_ROWS = 200_000
 
@@ -58,9 +60,8 @@ def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8) -> DataF
     ``size`` is the UTF-8 length of the text (null: 0) plus ``overhead``; shards have
     near-equal totals of it.  ``slot`` numbers the documents of a shard from 0 without
     gaps, by id within blocks.  Documents with equal texts share a shard unless
-    together they exceed an eighth of one, where keeping them whole would unbalance
-    the shards: such a group is dealt out in parts.  Repeated rows are documents of
-    their own.  No documents give no rows.
+    together they are larger than an equal share of all bytes: such a group is dealt
+    out in parts.  Repeated rows are documents of their own.  No documents give no rows.
     """
     text = F.col("text").cast("string")
     body = F.coalesce(text, F.lit(""))
@@ -76,10 +77,10 @@ def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8) -> DataF
     total, count = rows.agg(F.sum("size"), F.count("*")).first()
     bundles = shards * BUNDLES
     alone = max(1, (total or 0) // bundles)
-    part = max(1, (total or 0) // (shards * 8))
     groups = rows.groupBy("copy").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > alone)
     # at most ``bundles`` groups can be larger than the mean bundle
-    parts = F.ceil(F.col("bytes") / part).cast("int")
+    shares = F.col("bytes") * shards / F.lit(total or 1)
+    parts = F.when(shares > 1, F.ceil(shares * PARTS)).otherwise(1).cast("int")
     large = F.broadcast(groups.select("copy", parts.alias("parts")))
     rows = rows.join(large, "copy", "left").select(
         "doc_id",

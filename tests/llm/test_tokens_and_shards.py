@@ -116,6 +116,17 @@ def test_shards_hold_every_document_once(spark):
     assert sharding.assign_shards(docs.limit(0), shards=4).count() == 0
 
 
+def test_copies_share_a_shard_unless_no_shard_can_hold_them(spark):
+    single = [(n, f"text number {n:04d}") for n in range(1000)]
+    # 24 bytes each with the overhead: 200 copies fill most of a shard, 800 more than one
+    for copies, together in ((200, True), (800, False)):
+        docs = documents(spark, single + [(5000 + n, "the same words!!") for n in range(copies)])
+        rows = sharding.assign_shards(docs, shards=4).collect()
+        assert (len({r.shard for r in rows if r.doc_id >= 5000}) == 1) == together
+        totals = np.bincount([r.shard for r in rows], [r.size for r in rows], 4)
+        assert totals.max() <= 1.05 * totals.mean()
+
+
 def test_toxic_documents_are_found_by_words_of_the_labelled_ones(spark):
     # invented words stand for insults
     words = [f"plain{n}" for n in range(400)]
