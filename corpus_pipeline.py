@@ -33,8 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics have their target weights."""
-    return mixing.draw_mixture(docs)
+    """Documents with 60 % of the words, drawn so that sources, languages and topics have their target weights."""
+    return mixing.draw_mixture(docs, share=0.6)
 
 
 def write_token_records(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

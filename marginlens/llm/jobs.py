@@ -73,8 +73,8 @@ def license_labels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's chance to be drawn for a mixture raked by source, language and topic, and whether it is."""
-    mixed = mixing.mix_documents(_table(spark, location, "documents"))
+    """Every document's chance to be drawn for a mixture of 60 % of all words, raked by source, language and topic, and whether it is."""
+    mixed = mixing.mix_documents(_table(spark, location, "documents"), share=0.6)
     return mixed.select("doc_id", "source", "lang", "mix.*")
 
 

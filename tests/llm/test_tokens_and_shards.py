@@ -100,6 +100,22 @@ def test_documents_are_drawn_by_their_chance(spark):
     assert shares["s"] == 5000 and shares["t"] == pytest.approx(5000, rel=0.05)
 
 
+def test_a_rare_cell_leaves_the_size_of_the_mixture(spark):
+    many = spark.range(20_000).selectExpr("id as doc_id", "'a b c' as text", "'en' as lang", "if(id % 4 = 0, 's', 't') as source")
+    rare = spark.createDataFrame([(20_000, "a b c", "xx", "new")], many.schema)
+    for docs in (many, many.union(rare)):
+        assert mixing.draw_mixture(docs, share=0.6).count() == pytest.approx(12_000, rel=0.03)
+    assert mixing.draw_mixture(many.union(rare), share=0.6).where("source = 'new'").count() == 1
+
+
+def test_cells_too_small_for_their_target_are_kept_whole(spark):
+    table = spark.createDataFrame([("a", "x", 100), ("b", "x", 300), ("c", "x", 600)], "source string, lang string, tokens long")
+    targets = {"source": {"a": 0.4, "b": 0.3, "c": 0.3}, "lang": {"x": 1.0}}
+    weights = {r.source: r.weight for r in mixing.rake(table, targets, share=0.8).collect()}
+    # a is short of its 320; then b is short of its half of the remaining 700
+    assert weights == pytest.approx({"a": 100, "b": 300, "c": 400})
+
+
 def test_differencing_balances_better_than_greedy():
     assert sorted(sharding.difference([8, 7, 6, 5, 4], 2)) == [0, 0, 0, 1, 1]
     sizes = np.random.default_rng(1).integers(1, 10_000, 500).tolist()
