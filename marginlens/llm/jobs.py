@@ -98,18 +98,26 @@ def embedding_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
-    """Documents and tokens by source and language, once the documents labelled as junk are withdrawn.
+    """Documents and tokens of all documents by source and language, kept current through four batches of changes.
 
-    All documents arrive in one batch of changes; those with quality 0 leave again in a second one.
+    All documents arrive.  Those labelled with quality 0 are withdrawn, return with the
+    first half of their text, and are then revised to the whole of it.
     """
     path = tokenizer_path(tokenizer)
     version = os.path.basename(path).removesuffix(".json")
     store = fresh_location(spark, "token-totals")
     docs = _table(spark, location, "documents").select("doc_id", "source", "lang", "text")
-    junk = _table(spark, location, "labels").where("quality = 0")
-    token_counts.commit_batch(docs.withColumn("change", F.lit(1)), store, "arrived", path, version)
-    withdrawn = docs.join(junk, "doc_id", "left_semi").withColumn("change", F.lit(-1))
-    token_counts.commit_batch(withdrawn, store, "withdrawn", path, version)
+    junk = docs.join(_table(spark, location, "labels").where("quality = 0"), "doc_id", "left_semi")
+    half = junk.withColumn("text", F.expr("left(text, length(text) div 2)"))
+    added, gone = F.lit(1).alias("change"), F.lit(-1).alias("change")
+    batches = {
+        "arrived": docs.select("*", added),
+        "withdrawn": junk.select("*", gone),
+        "returned": half.select("*", added),
+        "revised": half.select("*", gone).union(junk.select("*", added)),
+    }
+    for batch, changes in batches.items():
+        token_counts.commit_batch(changes, store, batch, path, version)
     return token_counts.corpus_totals(spark, store)
 
 

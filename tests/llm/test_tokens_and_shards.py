@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginlens.llm import mixing, sharding, token_counts, token_records, toxicity
-from marginlens.llm.jobs import tokenizer_path
+from marginlens.llm.jobs import token_totals, tokenizer_path
 
 from .rows import TEXTS, documents
 
@@ -67,6 +67,14 @@ def test_signed_changes_add_up_to_a_fresh_count(spark, scratch):
     assert found == expected and found
 
 
+def test_totals_cover_every_document_after_all_changes(spark, data_root, scratch):
+    location = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{location}/documents.parquet").withColumn("change", F.lit(1))
+    token_counts.commit_batch(docs, f"{scratch}/fresh", "all", tokenizer_path(), "word_bpe_49k")
+    found, expected = (sorted(map(str, t.collect())) for t in (token_totals(spark, location), token_counts.corpus_totals(spark, f"{scratch}/fresh")))
+    assert found == expected and found
+
+
 def test_a_batch_written_twice_at_once_counts_once(spark, scratch):
     rows = documents(spark).withColumn("change", F.lit(1))
     token_counts.commit_batch(rows, f"{scratch}/a", "1", tokenizer_path(), "words")
