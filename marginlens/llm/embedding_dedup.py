@@ -4,8 +4,8 @@ Each half of a vector has a codebook of its own; a pair of codewords, one for ea
 half, is a cell of a product grid.  Every vector lies in the cell of its nearest
 codewords and searches the cells around itself, nearest first, as far as near
 vectors are expected: the reach is set on vectors made to lie exactly at the least
-similarity, so that ``recall`` of them are found.  Candidates are then verified by
-their cosine in double precision.
+similarity, so that ``recall`` of them are found.  Candidates are then verified by their cosine in double
+precision.  Vectors of different lengths have grids of their own.
 
 Cells that share their first codeword form a band, and a vector travels once to
 each band that it searches.  Crowded bands are split into blocks of bounded size.
@@ -13,7 +13,7 @@ each band that it searches.  Crowded bands are split into blocks of bounded size
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,11 +36,12 @@ BLOCK_QUERIES = 8_192
 
 @dataclass(frozen=True)
 class Grid:
-    """The codebooks of both halves and how far a search goes."""
+    """The codebooks of both halves, how far a search goes, and the number of the first band."""
 
     first: np.ndarray
     second: np.ndarray
     reach: float
+    start: int = 0
 
     def detours(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How much farther each codeword is than the nearest one (squared distance), for both halves."""
@@ -102,14 +103,15 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(units), dtype=np.float64).reshape(len(units), -1)
 
 
-def _search_block(rows: pd.DataFrame, grid: Grid, least: float) -> pd.DataFrame:
+def _search_block(rows: pd.DataFrame, grids: dict[int, Grid], least: float) -> pd.DataFrame:
     """Links between the members of a block and the vectors that search it: (node, other, links)."""
+    grid = grids[len(rows["unit"].iloc[0])]
     unit = _matrix(rows["unit"])
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     first, second = grid.detours(unit)
     own = first.argmin(1), second.argmin(1)
     member, query = np.flatnonzero(rows["member"]), np.flatnonzero(~rows["member"])
-    band = int(rows["band"].iloc[0])
+    band = int(rows["band"].iloc[0]) - grid.start
     found = []
     for cell in np.unique(own[1][member]):
         inside = member[own[1][member] == cell]
@@ -136,7 +138,7 @@ def _unit(vectors: pd.Series) -> pd.DataFrame:
     units = []
     for vector in vectors:
         unit = None
-        if vector is not None and len(vector) > 1:
+        if vector is not None and len(vector):
             v = np.asarray(vector, dtype=np.float64)
             top = np.abs(v).max()
             if 0 < top < np.inf:
@@ -161,41 +163,45 @@ def near_vectors(
     ``component_id`` is the smallest id that links lead to; ``kept`` marks the vector
     that bears it.
 
-    Vectors that are null, empty, zero, of one component, or hold null or non-finite components
-    link with nothing, nor do those of another length than most.  Equal vectors are
-    linked; repeated rows count as vectors of their own.  No vectors give no rows.
+    Vectors that are null, empty, zero, or hold null or non-finite components link with
+    nothing; others link with those of their own length.  Equal vectors are linked;
+    repeated rows count as vectors of their own.  No vectors give no rows.
     """
     spark = vectors.sparkSession
     every = _units(vectors, vec_id, embedding)
     units = every.where("unit is not null")
-    lengths = units.groupBy(F.octet_length("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = lengths["n"] if lengths else 0
     # equal vectors are searched once
     same = checkpointed(
-        units.where(F.octet_length("unit") == length)
-        .groupBy("key")
+        units.groupBy("key", F.octet_length("unit").alias("length"))
         .agg(F.first("unit").alias("unit"), F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    count = same.count()
-    if not count:
+    counts = same.groupBy("length").count().orderBy("length").collect()
+    if not counts:
         return _with_groups(every, same.select("key", F.lit(0).alias("n"), F.col("least_id").alias("component")))
-    sample = same.orderBy("key").limit(FIT_ROWS).select("unit").toPandas()
-    grid = fit_grid(_matrix(sample["unit"]), max(1, min(MAX_CODES, count // BAND_ROWS)), least, recall)
-    sent = spark.sparkContext.broadcast(grid)
+    grids: dict[int, Grid] = {}
+    start = 0
+    for length, count in counts:
+        sample = same.where(F.col("length") == length).orderBy("key").limit(FIT_ROWS).select("unit").toPandas()
+        grid = fit_grid(_matrix(sample["unit"]), max(1, min(MAX_CODES, count // BAND_ROWS)), least, recall)
+        grids[length] = replace(grid, start=start)
+        start += len(grid.first)
+    sent = spark.sparkContext.broadcast(grids)
 
     def place(batches):
-        for rows in batches:
-            first, _ = sent.value.detours(_matrix(rows["unit"]))
-            yield pd.DataFrame(
-                {
-                    "node": rows["node"],
-                    "copies": rows["copies"],
-                    "unit": rows["unit"],
-                    "home": first.argmin(1).astype("int32"),
-                    "search": [np.flatnonzero(f <= sent.value.reach).astype("int32") for f in first],
-                }
-            )
+        for batch in batches:
+            for length, rows in batch.groupby(batch["unit"].map(len)):
+                grid = sent.value[length]
+                first, _ = grid.detours(_matrix(rows["unit"]))
+                yield pd.DataFrame(
+                    {
+                        "node": rows["node"],
+                        "copies": rows["copies"],
+                        "unit": rows["unit"],
+                        "home": (first.argmin(1) + grid.start).astype("int32"),
+                        "search": [(np.flatnonzero(f <= grid.reach) + grid.start).astype("int32") for f in first],
+                    }
+                )
 
     schema = "node long, copies long, unit binary, home int, search array<int>"
     placed = checkpointed(same.select("node", "copies", "unit").mapInPandas(place, schema))

@@ -88,3 +88,11 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all((found[n].n_links, found[n].component_id, found[n].kept) == (0, n, True) for n in range(usable, len(vectors)))
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
     assert embedding_dedup.near_vectors(table.where(f"vec_id >= {usable} and vec_id < {usable + 4}")).count() == 4
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    vectors = [[1.0, 0.0, float(n)] for n in range(5)] + [[3.0, 4.0], [3.0, 4.1], [-3.0, 4.0], [2.0], [5.0], [-1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(table).collect()}
+    assert [found[n] for n in range(5, 11)] == [(1, 5), (1, 5), (0, 7), (1, 8), (1, 8), (0, 10)]
+    assert [found[n] for n in range(5)] == [(0, 0), (1, 1), (3, 1), (2, 1), (2, 1)]
