@@ -2,9 +2,9 @@
 
 Each half of a vector has a codebook of its own; a pair of codewords, one for each
 half, is a cell of a product grid.  Every vector lies in the cell of its nearest
-codewords and searches the cells around itself, nearest first, as far as near
-vectors are expected: the reach is set on vectors made to lie exactly at the least
-similarity, so that ``recall`` of them are found.  Candidates are then verified by their cosine in double
+codewords and searches the cells around itself as far as near vectors are expected:
+the reach is set on vectors made to lie exactly at the least similarity, so that
+``recall`` of them are found.  Candidates are then verified by their cosine in double
 precision.  Vectors of different lengths have grids of their own.
 
 Cells that share their first codeword form a band, and a vector travels once to
