@@ -77,7 +77,7 @@ def find_items(text: str | None, searches: list[PatternSearch]) -> tuple[int, li
     spans: list[list[int]] = []
     names: set[str] = set()
     for start, end, items in found:
-        names.update(items)
+        names.update(item for item in items if item is not None)
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(end, spans[-1][1])
         else:

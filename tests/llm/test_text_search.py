@@ -50,7 +50,7 @@ def test_a_notice_with_changed_words_is_found(spark):
 def test_contamination_matches_a_plain_search(spark):
     passage = "alpha beta gamma delta epsilon zeta eta theta"
     items = [(1, passage), (2, "Short one"), (3, None), (4, ""), (1, "gamma delta epsilon zeta"), (None, "river bank today")]
-    texts = TEXTS + [(30, f"x {passage.upper()}! y short, one"), (31, "alpha beta gamma"), (32, "short " * 50 + "one")]
+    texts = TEXTS + [(30, f"x {passage.upper()}! y short, one"), (31, "alpha beta gamma"), (32, "short " * 50 + "one"), (33, "short one, river bank today")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     windows = defaultdict(set)
     for item, text in items:
