@@ -15,6 +15,7 @@ from marginlens.llm import (
     mixing,
     sharding,
     simhash_dedup,
+    source_divergence,
     token_counts,
     token_records,
     toxicity,
@@ -127,3 +128,8 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, _table(spark, location, "labels"))
     p = F.col("toxicity")
     return scored.select("doc_id", p["toxic"].alias("p_toxic"), p["severe"].alias("p_severe"), p["rejected"].alias("toxic"))
+
+
+def source_divergences(spark: SparkSession, location: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each one apart."""
+    return source_divergence.source_divergence(_table(spark, location, "documents"), min_df=3, top=200)
