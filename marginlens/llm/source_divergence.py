@@ -12,21 +12,21 @@ of them uses change it.  Terms are dealt over blocks, and each block adds its sh
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.functions.joins import broadcast_if_bounded
-from marginlens.sources.storage import fresh_location
+from marginlens.sources.storage import checkpointed, fresh_location
 
 # Different terms that one vocabulary is fitted on; it lies on the driver and on every executor.
 FIT_TERMS = 2_000_000
 # Term counts of sources that are compared in one task.
 BLOCK_ROWS = 500_000
-RATE = 1_000_000_000
 # Bytes of terms: ASCII letters, in lower case, and those of all other characters.
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_TERM = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
@@ -71,8 +71,8 @@ def _sum_vectors(batches):
         yield pa.RecordBatch.from_arrays([names, pa.array(cells % size), pa.array(sums)], ["source", "index", "n"])
 
 
-def _source_counts(words: DataFrame, min_df: int) -> DataFrame:
-    """How often each source uses each term that at least ``min_df`` rows of ``words`` hold."""
+def _source_counts(words: DataFrame, min_df: int) -> tuple[DataFrame, int]:
+    """How often each source uses each term that at least ``min_df`` rows of ``words`` hold, and how many terms that are."""
     spark = words.sparkSession
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=float(min_df), vocabSize=2**31 - 1)
     # an empty vocabulary cannot be fitted; no text holds the empty term
@@ -80,12 +80,13 @@ def _source_counts(words: DataFrame, min_df: int) -> DataFrame:
     model = counter.fit(words.select("terms").union(empty))
     sums = model.transform(words).select("source", "counts").mapInArrow(_sum_vectors, "source string, index long, n long")
     terms = pd.DataFrame({"term": model.vocabulary}).rename_axis("index").reset_index()
-    terms = F.broadcast(spark.createDataFrame(terms, "index long, term string"))  # at most FIT_TERMS rows
-    return sums.groupBy("source", "index").agg(F.sum("n").alias("n")).join(terms, "index").select("source", "term", "n")
+    found = F.broadcast(spark.createDataFrame(terms, "index long, term string"))  # at most FIT_TERMS rows
+    sums = sums.groupBy("source", "index").agg(F.sum("n").alias("n"))
+    return sums.join(found, "index").select("source", "term", "n"), len(terms) - 1
 
 
-def term_counts(docs: DataFrame, min_df: int = 3, fit_terms: int = FIT_TERMS) -> DataFrame:
-    """Rows of lang, source, term and n: how often each source uses each term of its language.
+def term_counts(docs: DataFrame, min_df: int = 3, fit_terms: int = FIT_TERMS) -> tuple[DataFrame, dict[str, int]]:
+    """Rows of lang, source, term and n: how often each source uses each term of its language; and the terms of each.
 
     A language keeps the terms of at least ``min_df`` of its documents.  Null texts,
     languages and sources count as empty strings.  A language with more than about
@@ -102,13 +103,16 @@ def term_counts(docs: DataFrame, min_df: int = 3, fit_terms: int = FIT_TERMS) ->
     sizes = words.select("part", F.explode("terms").alias("term")).groupBy("part").agg(F.approx_count_distinct("term").alias("n"))
     counted = spark.createDataFrame([], "lang string, source string, term string, n long")
     counted.write.parquet(f"{store}/counts")
+    kept: dict[str, int] = {}
     for part, n in sorted(sizes.collect()):  # one row for each language
         rows, slices = words.where(F.col("part") == part), -(-n // fit_terms)
         shares = [rows] if slices == 1 else _slices(rows, slices, f"{store}/{part}")
         for share in shares:
-            counts = _source_counts(share, min_df)
-            counts.select(F.lit(part[3:]).alias("lang"), "source", "term", "n").write.mode("append").parquet(f"{store}/counts")
-    return spark.read.schema(counted.schema).parquet(f"{store}/counts")
+            counts, terms = _source_counts(share, min_df)
+            lang = part.removeprefix("of ")
+            counts.select(F.lit(lang).alias("lang"), "source", "term", "n").write.mode("append").parquet(f"{store}/counts")
+            kept[lang] = kept.get(lang, 0) + terms
+    return spark.read.schema(counted.schema).parquet(f"{store}/counts"), kept
 
 
 def _slices(words: DataFrame, slices: int, target: str) -> list[DataFrame]:
@@ -121,42 +125,69 @@ def _slices(words: DataFrame, slices: int, target: str) -> list[DataFrame]:
     return [stored.where(F.col("slice") == n) for n in range(slices)]
 
 
-def _rate(n: Column, total: Column) -> Column:
-    """1 + floor(RATE * (n + 1) / total), exact; null where the total is 0."""
-    whole = (n + 1).cast("decimal(20,0)") * F.lit(RATE)
-    return F.call_function("div", whole, F.nullif(total, F.lit(0)).cast("decimal(20,0)")) + 1
-
-
-def _gap(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
-
-
-def _pair_gaps(rows: pd.DataFrame, unused: dict[str, pd.Series]) -> pd.DataFrame:
-    """What the terms of a block add to each pair of sources, beyond its value for unused terms."""
-
-    def gap(p, q):
-        return (p - q) ** 2 // q
-
-    lang = rows["lang"].iloc[0]
-    names, zero = unused[lang].index, unused[lang].to_numpy()
-    rows = rows.assign(source=names.get_indexer(rows["source"]), term=pd.factorize(rows["term"])[0]).sort_values("source")
-    source, term, rate = (rows[c].to_numpy() for c in ("source", "term", "rate"))
-    present, starts = np.unique(source, return_index=True)
-    base = gap(zero[:, None], zero[None, :])
-    total = np.zeros_like(base)
-    for a, lo, hi in zip(present, starts, [*starts[1:], len(rows)]):
-        rates, often = np.unique(rate[lo:hi], return_counts=True)
-        for n in range(0, len(rates), 1024):
-            some, times = rates[n : n + 1024, None], often[n : n + 1024, None]
-            total[a] += (times * (gap(some, zero) - base[a])).sum(0)  # used by a alone
-            total[:, a] += (times * (gap(zero, some) - base[:, a])).sum(0)  # used by the other alone
-        mine = np.zeros(term.max() + 1, np.int64)
-        mine[term[lo:hi]] = rate[lo:hi]
-        p, q0 = mine[term], zero[source]
-        both = gap(p, rate) - gap(p, q0) - gap(zero[a], rate) + base[a][source]
-        total[a, present] += np.add.reduceat(np.where(p > 0, both, 0), starts)
+def _rate(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    """1 + floor(10^9 * (n + 1) / total), by long division in steps of 1,000 so that nothing overflows."""
+    found, rest = np.zeros_like(n), n + 1
+    for _ in range(3):
+        whole, rest = np.divmod(rest * 1000, total)
+        found = found * 1000 + whole
+    return found + 1
+
+
+def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // q
+
+
+@dataclass(frozen=True)
+class Language:
+    """The sources of a language in order, the words each uses, and the number of terms."""
+
+    sources: pd.Index
+    words: np.ndarray
+    terms: int
+
+    def unused(self) -> np.ndarray:
+        """Each source's rate for a term that it does not use."""
+        return _rate(np.zeros_like(self.words), np.maximum(self.words + self.terms, 1))
+
+    def pair_gaps(self, source: np.ndarray, term: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        """What some terms add to each pair of sources, beyond its value for unused terms; rows come by source."""
+        zero = self.unused()
+        base = _gap(zero[:, None], zero[None, :])
+        total = np.zeros_like(base)
+        present, starts = np.unique(source, return_index=True)
+        for a, lo, hi in zip(present, starts, [*starts[1:], len(source)]):
+            rates, often = np.unique(rate[lo:hi], return_counts=True)
+            for n in range(0, len(rates), 1024):
+                some, times = rates[n : n + 1024, None], often[n : n + 1024, None]
+                total[a] += (times * (_gap(some, zero) - base[a])).sum(0)  # as if a alone used them
+                total[:, a] += (times * (_gap(zero, some) - base[:, a])).sum(0)  # as if the other alone did
+            mine = np.zeros(term.max() + 1, np.int64)
+            mine[term[lo:hi]] = rate[lo:hi]
+            p = mine[term]
+            both = _gap(p, rate) - _gap(p, zero[source]) - _gap(zero[a], rate) + base[a][source]
+            total[a, present] += np.add.reduceat(np.where(p > 0, both, 0), starts)
+        return total
+
+
+def _compare_block(rows: pd.DataFrame, languages: dict[str, Language], top: int) -> pd.DataFrame:
+    """The share of a block of terms in the pairs of sources, and each source's most telling terms in it."""
+    name = rows["lang"].iloc[0]
+    lang = languages[name]
+    rows = rows.assign(at=lang.sources.get_indexer(rows["source"]), number=pd.factorize(rows["term"])[0]).sort_values("at")
+    source, term, n = (rows[c].to_numpy() for c in ("at", "number", "n"))
+    rate = _rate(n, lang.words[source] + lang.terms)
+    total = lang.pair_gaps(source, term, rate)
     a, b = np.nonzero(total)
-    return pd.DataFrame({"lang": lang, "source": names[a], "item": names[b], "more": total[a, b]})
+    found = [pd.DataFrame({"source": lang.sources[a], "part": "pair", "item": lang.sources[b], "value": total[a, b]})]
+    by_all = np.zeros(term.max() + 1, np.int64)
+    np.add.at(by_all, term, n)
+    whole = _rate(by_all, lang.words.sum() + lang.terms)[term]
+    telling = pd.DataFrame({"source": rows["source"].to_numpy(), "part": "term", "item": rows["term"].to_numpy(), "value": _gap(rate, whole)})
+    for _, terms in telling[rate > whole].groupby("source"):
+        least = terms["value"].nlargest(top).min()
+        found.append(terms[terms["value"] >= least].sort_values(["value", "item"], ascending=[False, True]).head(top))
+    return pd.concat(found).assign(lang=name)
 
 
 def source_divergence(docs: DataFrame, min_df: int = 3, top: int = 200, fit_terms: int = FIT_TERMS) -> DataFrame:
@@ -171,34 +202,29 @@ def source_divergence(docs: DataFrame, min_df: int = 3, top: int = 200, fit_term
     has a rate for unused terms only; in a language that keeps no term all values are 0.
     No documents give no rows.
     """
-    counts = term_counts(docs, min_df, fit_terms)
+    counts, kept = term_counts(docs, min_df, fit_terms)
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))
-    totals = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
-    langs = totals.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n_lang").alias("words_lang"))
     used = counts.groupBy("lang", "source").agg(F.sum("n").alias("words"))
-    groups = docs.select(lang, source).distinct().join(used, ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = groups.na.fill(0, ["terms", "words", "words_lang"])
-    groups = groups.withColumn("unused", F.coalesce(_rate(F.lit(0), F.col("words") + F.col("terms")), F.lit(1)))
-    # pairs are listed in the result, so their sources are few
-    unused = {name: g.set_index("source")["unused"].sort_index() for name, g in groups.select("lang", "source", "unused").toPandas().groupby("lang")}
-    known = broadcast_if_bounded(groups.select("lang", "source", "terms", "words", "words_lang"))
-    rates = counts.join(known, ["lang", "source"]).withColumn("rate", _rate(F.col("n"), F.col("words") + F.col("terms")))
+    groups = docs.select(lang, source).distinct().join(used, ["lang", "source"], "left").na.fill(0, ["words"])
+    languages = {}
+    # every pair of sources is part of the result, so there are few
+    for name, rows in groups.toPandas().sort_values("source").groupby("lang"):
+        languages[name] = Language(pd.Index(rows["source"]), rows["words"].to_numpy(), kept.get(name, 0))
 
     blocks = max(1, -(-counts.count() // BLOCK_ROWS))
-    dealt = rates.select("lang", "source", "term", "rate", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"))
-    more = dealt.groupBy("lang", "block").applyInPandas(
-        lambda rows: _pair_gaps(rows, unused), "lang string, source string, item string, more long"
+    found = checkpointed(
+        counts.groupBy("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)))
+        .applyInPandas(lambda rows: _compare_block(rows, languages, top), "lang string, source string, part string, item string, value long")
     )
-    more = more.groupBy("lang", "source", "item").agg(F.sum("more").alias("more"))
-    others = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("unused_item"))
-    pairs = groups.join(others, "lang").where("source <> item").join(more, ["lang", "source", "item"], "left")
-    value = F.col("terms") * _gap(F.col("unused"), F.col("unused_item")) + F.coalesce("more", F.lit(0))
-    pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", value.alias("value"))
-
-    whole = _rate(F.col("n_lang"), F.col("words_lang") + F.col("terms"))
-    terms = rates.join(totals, ["lang", "term"]).withColumn("whole", whole).where("rate > whole")
-    terms = terms.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap(F.col("rate"), F.col("whole")).alias("value"))
-
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = [rows.withColumn("rank", F.row_number().over(order)) for rows in (pairs, terms)]
-    return ranked[0].union(ranked[1].where(F.col("rank") <= top))
+    unused = []
+    for name, known in languages.items():
+        zero = known.unused()
+        for a, p in zip(known.sources, zero):
+            unused.append(pd.DataFrame({"lang": name, "source": a, "part": "pair", "item": known.sources, "value": known.terms * _gap(p, zero)}))
+    result = found
+    if unused:
+        result = found.union(docs.sparkSession.createDataFrame(pd.concat(unused), found.schema)).where("part = 'term' or source <> item")
+    result = result.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    ranked = result.withColumn("rank", F.row_number().over(order))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
