@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from marginlens.llm import (
     token_counts,
     token_records,
     toxicity,
+    vector_codes,
 )
-from marginlens.sources.storage import fresh_location
+from marginlens.functions.joins import broadcast_if_bounded
+from marginlens.sources.storage import checkpointed, fresh_location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -133,3 +136,19 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
 def source_divergences(spark: SparkSession, location: str) -> DataFrame:
     """How far the sources of each language differ from each other, and the terms that set each one apart."""
     return source_divergence.source_divergence(_table(spark, location, "documents"), min_df=3, top=200)
+
+
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector as a code of eight parts, with its error, that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, location, "embeddings"), parts=8, codes=16, rounds=6, scale=4096)
+    c = F.col("compressed")
+    coded = coded.select("vec_id", "label", c["length"].alias("length"), F.lower(F.hex(c["codes"])).alias("code"), c["error"].alias("error"))
+    coded = checkpointed(coded)
+    digests = [
+        (length, hashlib.sha256(",".join(str(v) for entries in parts for v in entries.flat).encode()).hexdigest())
+        for length, parts in books.items()
+    ]
+    digests = F.broadcast(spark.createDataFrame(digests, "length int, codebooks_sha256 string"))  # one row for each vector length
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    found = coded.join(broadcast_if_bounded(by_label), F.col("label").eqNullSafe(F.col("of_label"))).join(digests, "length")
+    return found.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
