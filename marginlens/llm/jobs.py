@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import (
+    curve_search,
     decontamination,
     embedding_dedup,
     license_scan,
@@ -152,3 +153,9 @@ def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
     found = coded.join(broadcast_if_bounded(by_label), F.col("label").eqNullSafe(F.col("of_label"))).join(digests, "length")
     return found.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
+    vectors = _table(spark, location, "embeddings").select("vec_id", "embedding")
+    return curve_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

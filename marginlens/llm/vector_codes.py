@@ -15,6 +15,7 @@ all entries that can be nearest, and only they are measured.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
 from fractions import Fraction
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 # A mask has a bit for each entry.
 MAX_CODES = 64
+LIMB = 10**30
 
 
 def _small(top: float, length: int) -> bool:
@@ -105,6 +107,16 @@ def _by_length(vectors: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield int(length), places, values
 
 
+def _limbs(value: int) -> Iterator[tuple[int, int]]:
+    """The digits of a number to base LIMB that are not 0, all with its sign: sums too large for a decimal add up by digit."""
+    sign, rest, at = (-1 if value < 0 else 1), abs(value), 0
+    while rest:
+        rest, digit = divmod(rest, LIMB)
+        if digit:
+            yield at, sign * digit
+        at += 1
+
+
 Books = dict[int, list[np.ndarray]]
 
 
@@ -123,17 +135,20 @@ def _refined(rows: DataFrame, books: Books, scale: int) -> Books:
                         total = totals.setdefault((length, part, int(code)), [0] * (mine.shape[1] + 1))
                         for d, value in enumerate([len(mine), *mine.sum(0).tolist()]):
                             total[d] += value
-        cells = [(*key, d, Decimal(value)) for key, total in totals.items() for d, value in enumerate(total)]
-        yield pd.DataFrame(cells, columns=["length", "part", "code", "at", "total"])
-
-    schema = "length int, part int, code int, at int, total decimal(38,0)"
-    found = rows.select("embedding").mapInPandas(sums, schema).groupBy("length", "part", "code", "at").agg(F.sum("total").alias("total"))
-    totals: dict[tuple, dict[int, int]] = {}
-    for length, part, code, at, total in found.collect():  # a number for each component of each entry
-        totals.setdefault((length, part, code), {})[at] = int(total)
+        cells = [
+            (*key, d, limb, Decimal(share)) for key, total in totals.items() for d, value in enumerate(total) for limb, share in _limbs(value)
+        ]
+        yield pd.DataFrame(cells, columns=["length", "part", "code", "at", "limb", "total"])
+
+    keys = ["length", "part", "code", "at", "limb"]
+    schema = "length int, part int, code int, at int, limb int, total decimal(38,0)"
+    found = rows.select("embedding").mapInPandas(sums, schema).groupBy(*keys).agg(F.sum("total").alias("total"))
+    totals: dict[tuple, Counter] = {}
+    for length, part, code, at, limb, total in found.collect():  # a number for each component of each entry
+        totals.setdefault((length, part, code), Counter())[at] += int(total) * LIMB**limb
     new = {length: [entries.astype(object) for entries in parts] for length, parts in books.items()}
     for (length, part, code), total in totals.items():
-        new[length][part][code] = [total[d] // total[0] for d in range(1, len(total))]
+        new[length][part][code] = [total[d] // total[0] for d in range(1, new[length][part].shape[1] + 1)]
     for length, parts in new.items():
         if _small(max((abs(v) for entries in parts for v in entries.flat), default=0), length):
             new[length] = [entries.astype(np.int64) for entries in parts]
