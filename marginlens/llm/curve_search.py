@@ -36,9 +36,9 @@ FIT_QUERIES = 200
 # Dimensions of a curve, and bits of each; both together fit a long.
 DIMENSIONS = 8
 BITS = 7
-# Vectors on a stretch of a curve, and queries that one task compares them with.
-BLOCK_ROWS = 4_096
-BLOCK_QUERIES = 8_192
+# Queries that are compared together, one after the other along a curve, and vectors that join them together.
+STRETCH_QUERIES = 2_048
+BLOCK_ROWS = 1_024
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -129,30 +129,43 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def _better(best: pd.DataFrame | None, queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best rows of each query so far, with more members taken in."""
+    found = best_pairs(queries, members, k)
+    if best is None:
+        return found
+    found = pd.concat([best, found], ignore_index=True).sort_values(["score", "vec_id"], ascending=[False, True])
+    return found.groupby("query_id").head(k)
+
+
 def _true_neighbours(members: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
     """The exact neighbours of a bounded number of queries, compared with all members in blocks."""
 
     def compare(batches):
-        best = []
+        best = None
         for batch in batches:
-            best = [pd.concat([*best, best_pairs(queries, batch, k)]).sort_values(["score", "vec_id"], ascending=[False, True])]
-            best = [best[0].groupby("query_id").head(k)]
-        yield from best
+            best = _better(best, queries, batch, k)
+        if best is not None:
+            yield best
 
     return _top(members.select("vec_id", "embedding").mapInPandas(compare, FOUND), k)
 
 
-def _count_members(batches):
-    """Adds to every row the number of members up to it in its partition."""
-    before = 0
+def _count_rows(batches):
+    """Adds to every row the numbers of members and of queries before it in its partition."""
+    members = queries = 0
     for batch in batches:
-        upto = before + np.cumsum(batch.column("member").to_numpy(zero_copy_only=False), dtype=np.int64)
-        before = int(upto[-1]) if len(upto) else before
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(upto)], [*batch.schema.names, "upto"])
+        member = batch.column("member").to_numpy(zero_copy_only=False).astype(np.int64)
+        before = members + np.cumsum(member) - member, queries + np.cumsum(1 - member) - (1 - member)
+        members, queries = members + int(member.sum()), queries + int((1 - member).sum())
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, before)], [*batch.schema.names, "at", "nth"])
 
 
 def _along_curves(members: DataFrame, queries: DataFrame, curves: Curves) -> DataFrame:
-    """Members and queries once for each curve, with ``at``: how many members lie before them, counted over all curves in turn."""
+    """Members and queries once for each curve, with the numbers of members (``at``) and queries (``nth``) before them.
+
+    Both count on from one curve to the next.
+    """
 
     @F.pandas_udf("array<long>")
     def places(embedding: pd.Series, member: pd.Series) -> pd.Series:
@@ -165,12 +178,13 @@ def _along_curves(members: DataFrame, queries: DataFrame, curves: Curves) -> Dat
     # one place can hold any share of the rows; the tie spreads it over partitions
     rows = rows.withColumn("tie", F.xxhash64("vec_id")).repartitionByRange(*order).sortWithinPartitions(*order)
     rows = rows.drop("place", "tie")
-    schema = StructType([*rows.schema.fields]).add("upto", LongType())
-    rows = checkpointed(rows.mapInArrow(_count_members, schema).withColumn("part", F.spark_partition_id()))
-    parts = rows.groupBy("part").agg(F.count_if("member").alias("n"))
-    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row for each partition
-    rows = rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
-    return rows.withColumn("at", F.col("before") + F.col("upto") - F.col("member").cast("int")).drop("part", "before", "upto")
+    schema = StructType([*rows.schema.fields]).add("at", LongType()).add("nth", LongType())
+    rows = checkpointed(rows.mapInArrow(_count_rows, schema).withColumn("part", F.spark_partition_id()))
+    parts = rows.groupBy("part").agg(F.count_if("member").alias("m"), F.count_if(~F.col("member")).alias("q"))
+    upto = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    parts = parts.select("part", *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in ("m", "q")])
+    rows = rows.join(F.broadcast(parts), "part")
+    return rows.withColumn("at", F.col("at") + F.col("m")).withColumn("nth", F.col("nth") + F.col("q")).drop("part", "m", "q")
 
 
 def _window(rows: DataFrame, truth: DataFrame, recall: float) -> int:
@@ -194,16 +208,35 @@ def _search(members: DataFrame, queries: DataFrame, k: int, curves: int, recall:
     width = int(_window(rows, _true_neighbours(members, asked, k), recall)) + k
 
     at = F.col("at") - F.col("curve") * F.lit(n_members)
-    stretch = [F.floor(end / BLOCK_ROWS) for end in (F.greatest(at - width, F.lit(0)), F.least(at + width, F.lit(n_members - 1)))]
-    asking = rows.where("not member").select("curve", "vec_id", "embedding", F.explode(F.sequence(*stretch)).alias("block"))
-    shares = asking.groupBy("curve", "block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("shares"))
-    shares = broadcast_if_bounded(checkpointed(shares))
-    asking = asking.join(shares, ["curve", "block"]).withColumn("share", F.pmod(F.xxhash64("vec_id"), F.col("shares")))
-    held = rows.where("member").withColumn("block", F.floor(at / BLOCK_ROWS)).join(shares, ["curve", "block"])
-    held = held.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    columns = ["curve", "block", "share", "vec_id", "embedding"]
-    both = held.select(*columns, F.lit(True).alias("member")).union(asking.select(*columns, F.lit(False)))
-    return both.groupBy("curve", "block", "share").applyInPandas(lambda b: best_pairs(b[~b["member"]], b[b["member"]], k), FOUND)
+    stretch = F.floor(F.col("nth") / STRETCH_QUERIES).alias("stretch")
+    columns = ["vec_id", "embedding", "member"]
+    asking = rows.where("not member").select("curve", stretch, *columns, at.alias("at"))
+    ends = [F.greatest(F.col("first") - width, F.lit(0)), F.least(F.col("last") + width, F.lit(n_members - 1))]
+    spans = asking.groupBy("curve", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    wanted = spans.select("curve", "stretch", F.explode(F.sequence(*[F.floor(end / BLOCK_ROWS) for end in ends])).alias("block"))
+    wanted = broadcast_if_bounded(checkpointed(wanted))
+    members = rows.where("member").select("curve", F.floor(at / BLOCK_ROWS).alias("block"), *columns).join(wanted, ["curve", "block"])
+    both = asking.drop("at").union(members.select("curve", "stretch", *columns))
+    # queries come before the members that they are compared with
+    both = both.repartition("curve", "stretch").sortWithinPartitions("curve", "stretch", "member")
+    return both.mapInPandas(lambda batches: _search_stretches(batches, k), FOUND)
+
+
+def _search_stretches(batches, k: int):
+    """The ``k`` best members for the queries of each stretch; only its queries are held, members pass by."""
+    current, queries, best = None, None, None
+    for batch in batches:
+        for key, rows in batch.groupby(["curve", "stretch"]):
+            if key != current:
+                if best is not None:
+                    yield best
+                current, queries, best = key, None, None
+            asking, members = rows[~rows["member"]], rows[rows["member"]]
+            queries = asking if queries is None else pd.concat([queries, asking]) if len(asking) else queries
+            if len(members):
+                best = _better(best, queries, members, k)
+    if best is not None:
+        yield best
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 4, recall: float = 0.96) -> DataFrame:

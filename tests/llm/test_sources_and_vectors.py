@@ -139,7 +139,7 @@ def _plain_neighbours(rows, query, k):
 @pytest.mark.parametrize("block", [4096, 16])
 def test_neighbours_equal_all_products(spark, monkeypatch, block):
     monkeypatch.setattr(curve_search, "BLOCK_ROWS", block)
-    monkeypatch.setattr(curve_search, "BLOCK_QUERIES", 8)
+    monkeypatch.setattr(curve_search, "STRETCH_QUERIES", 8)
     rows = _odd_vectors(np.random.default_rng(3))
     table = spark.createDataFrame(rows, VECTORS)
     found = defaultdict(list)
