@@ -83,6 +83,19 @@ def double_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
+    """A whole number of millionths over another whole number, in units of 1, rounded once half away from zero to 6 places.
+
+    Decimal division rounds at a scale of its own, so that a second rounding could go
+    the other way.  Here the rounded result is a whole multiple of the divisor before
+    the division, which is then exact.  Null when the denominator is 0 or an operand is null.
+    """
+    twice = F.abs(denominator) * 2
+    whole = F.abs(numerator) * 2 + F.abs(denominator)
+    rounded = F.try_divide(whole - whole % F.nullif(twice, F.lit(0)), twice).cast("decimal(32,0)")
+    return (F.signum(numerator) * F.signum(denominator)).cast("int") * (rounded * F.lit(Decimal("0.000001"))).cast(MONEY_6)
+
+
 def as_decimal(value: Decimal | float | int | str) -> Column:
     """A literal with an exact decimal type for threshold comparisons."""
     return F.lit(Decimal(str(value)))

@@ -61,8 +61,8 @@ def order_line_summary(
 ) -> DataFrame:
     """One row per order that has lines: line counts, discount sums and amounts.
 
-    The lines are clustered by ``order_id`` already, so this aggregation and
-    the join back to the orders run without another shuffle.
+    Lines are combined within each task before they are shuffled to their order,
+    which is also where the join with the orders needs them.
     """
     discounted = F.col("unit_price_discount") > X.as_decimal(min_discount)
     cohort_threshold = min_discount if cohort_min_discount is None else cohort_min_discount

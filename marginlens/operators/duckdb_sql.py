@@ -636,6 +636,99 @@ FROM judged WHERE days_since_last > 3.0 * mean_gap_days
 ORDER BY overdue_ratio DESC, customer_id"""
 
 
+SEASONAL_PROMOTION_REPORT_SQL = f"""WITH {_PANEL},{_HIERARCHY}
+SELECT b.order_year, b.order_month, h.subcategory_id, h.subcategory_name, b.unit_price_discount > 0 AS discounted,
+       count(*) AS lines, CAST(sum(b.order_qty) AS BIGINT) AS units,
+       CAST(sum(b.line_total) AS DECIMAL(38, 6)) AS income, CAST(sum(b.line_profit) AS DECIMAL(38, 6)) AS profit
+FROM panel b LEFT JOIN hierarchy h ON h.product_id = b.product_id
+WHERE b.detail_id IS NOT NULL
+GROUP BY ALL"""
+
+
+_TIMELINE = """
+entries AS (
+    SELECT DISTINCT cost_id, product_id, CAST(start_date AS DATE) AS first_day, CAST(end_date AS DATE) AS last_day,
+           standard_cost, modified_at
+    FROM product_cost_history
+    WHERE standard_cost >= 0 AND (end_date IS NULL OR CAST(end_date AS DATE) >= CAST(start_date AS DATE))
+      AND product_id IN (SELECT product_id FROM products)
+),
+entries_now AS (
+    SELECT * FROM entries e
+    WHERE NOT EXISTS (SELECT 1 FROM entries n WHERE n.cost_id = e.cost_id AND n.modified_at > e.modified_at)
+),
+kept AS (
+    SELECT * FROM entries_now e
+    WHERE NOT EXISTS (SELECT 1 FROM entries_now n
+                      WHERE n.product_id = e.product_id AND n.first_day = e.first_day AND n.cost_id > e.cost_id)
+),
+timeline AS (
+    SELECT cost_id, product_id, first_day AS valid_from,
+           least(last_day, (SELECT min(n.first_day) - 1 FROM kept n
+                            WHERE n.product_id = e.product_id AND n.first_day > e.first_day)) AS valid_to,
+           standard_cost
+    FROM kept e
+)"""
+
+INGEST_PRODUCT_COST_HISTORY_SQL = f"""WITH {_TIMELINE}
+SELECT cost_id, product_id, valid_from, CAST(valid_to AS DATE) AS valid_to, standard_cost FROM timeline"""
+
+_UNIT_PROFIT_THEN = _per_unit("d.line_total - d.cost * d.order_qty")
+
+_PRICED = _PANEL + f""",{_TIMELINE},
+costed AS (
+    SELECT b.*, coalesce(c.standard_cost, b.standard_cost) AS cost
+    FROM panel b LEFT JOIN timeline c
+      ON c.product_id = b.product_id AND CAST(b.order_date AS DATE) >= c.valid_from
+     AND (c.valid_to IS NULL OR CAST(b.order_date AS DATE) <= c.valid_to)
+    WHERE b.detail_id IS NOT NULL
+),
+priced AS (
+    SELECT d.*, CASE WHEN d.order_qty <> 0 THEN {_UNIT_PROFIT_THEN} END AS unit_profit_then,
+           CAST(d.line_total - d.cost * d.order_qty AS DECIMAL(38, 6)) AS line_profit_then
+    FROM costed d
+)"""
+
+HISTORICAL_COST_PROFITABILITY_STUDY_SQL = f"""WITH {_PRICED},{_HIERARCHY}
+SELECT h.category_id, h.category_name, h.subcategory_id, h.subcategory_name, count(*) AS lines,
+       CAST(sum(b.line_total) AS DECIMAL(38, 6)) AS income, CAST(sum(b.line_profit_then) AS DECIMAL(38, 6)) AS profit,
+       count(*) FILTER (b.unit_profit_then <= 0) AS loss_lines,
+       CAST(sum(b.line_profit) AS DECIMAL(38, 6)) AS current_cost_profit,
+       count(*) FILTER (b.unit_profit <= 0) AS current_cost_loss_lines
+FROM priced b LEFT JOIN hierarchy h ON h.product_id = b.product_id
+GROUP BY ALL"""
+
+
+def _rounded(total: str, units: str) -> str:
+    """A number of millionths / units, rounded half away from zero to 6 places, exactly."""
+    return f"""CAST(CAST(CASE WHEN both_years THEN sign({total}) * ((abs({total}) * 2 + {units}) // (2 * {units})) ELSE 0 END
+    AS DECIMAL(31, 0)) * 0.000001 AS DECIMAL(38, 6))"""
+
+
+PROFIT_CHANGE_DRIVERS_SQL = f"""WITH {_PRICED},
+sums AS (
+    SELECT product_id,
+           CAST(coalesce(sum(order_qty) FILTER (order_year = 2012), 0) AS HUGEINT) AS u0,
+           CAST(coalesce(sum(order_qty) FILTER (order_year = 2013), 0) AS HUGEINT) AS u1,
+           CAST(coalesce(sum(line_total) FILTER (order_year = 2012), 0) * 1000000 AS HUGEINT) AS i0,
+           CAST(coalesce(sum(line_total) FILTER (order_year = 2013), 0) * 1000000 AS HUGEINT) AS i1,
+           CAST(coalesce(sum(cost * order_qty) FILTER (order_year = 2012), 0) * 1000000 AS HUGEINT) AS c0,
+           CAST(coalesce(sum(cost * order_qty) FILTER (order_year = 2013), 0) * 1000000 AS HUGEINT) AS c1
+    FROM priced WHERE order_year IN (2012, 2013) AND cost IS NOT NULL GROUP BY product_id
+),
+judged AS (
+    SELECT *, u0 <> 0 AND u1 <> 0 AS both_years,
+           CAST(CAST(i1 - c1 - i0 + c0 AS DECIMAL(31, 0)) * 0.000001 AS DECIMAL(38, 6)) AS profit_change
+    FROM sums
+)
+SELECT product_id, CAST(u0 AS BIGINT) AS units_0, CAST(u1 AS BIGINT) AS units_1, profit_change,
+       {_rounded("((u1 - u0) * (i0 - c0))", "u0")} AS volume_effect,
+       {_rounded("(i1 * u0 - u1 * i0)", "u0")} AS price_effect,
+       {_rounded("(u1 * c0 - c1 * u0)", "u0")} AS cost_effect,
+       CASE WHEN both_years THEN 0 ELSE profit_change END AS assortment_effect
+FROM judged"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""
     suffix = "_SQL"
@@ -644,11 +737,3 @@ def reference_sql() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith(suffix) and not name.startswith("_") and isinstance(value, str)
     }
-
-SEASONAL_PROMOTION_REPORT_SQL = f"""WITH {_PANEL},{_HIERARCHY}
-SELECT b.order_year, b.order_month, h.subcategory_id, h.subcategory_name, b.unit_price_discount > 0 AS discounted,
-       count(*) AS lines, CAST(sum(b.order_qty) AS BIGINT) AS units,
-       CAST(sum(b.line_total) AS DECIMAL(38, 6)) AS income, CAST(sum(b.line_profit) AS DECIMAL(38, 6)) AS profit
-FROM panel b LEFT JOIN hierarchy h ON h.product_id = b.product_id
-WHERE b.detail_id IS NOT NULL
-GROUP BY ALL"""

@@ -13,11 +13,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import analytics, channels, cohorts, customers, losses, models, panels, periods, products, quality
+from marginlens.operators import analytics, channels, cohorts, costs, customers, losses, models, panels, periods, products, quality
 from marginlens.functions import sql_functions
 from marginlens.plans import studies
 from marginlens.sources import ingest, storage
-from marginlens.sources.tables import SalesTables, load_tables
+from marginlens.sources.tables import SalesTables, load_tables, read_table
 
 SALES_PANEL_SCHEMA = panels.SALES_PANEL_SCHEMA
 PRODUCT_HIERARCHY_SCHEMA = (
@@ -449,9 +449,32 @@ def ingest_product_catalogue(spark: SparkSession, location: str, target: str | N
     return ingest.ingest_product_catalogue(_tables(spark, location), target or storage.fresh_location(spark, "ingest"))
 
 
+def _cost_timeline(spark: SparkSession, location: str, t: SalesTables) -> DataFrame:
+    return ingest.check_cost_history(read_table(spark, location, "product_cost_history"), t.products).clean
+
+
+def ingest_product_cost_history(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Validate the cost history and write one timeline without overlaps for each product."""
+    history = read_table(spark, location, "product_cost_history")
+    target = target or storage.fresh_location(spark, "ingest")
+    return ingest.ingest_product_cost_history(history, _tables(spark, location).products, target)
+
+
 # ---------------------------------------------------------------- studies
 
 
+def historical_cost_profitability_study(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Run the below-cost study at the costs of each order day into ``output``; returns how far current costs mislead."""
+    t = _tables(spark, location)
+    output = output or storage.fresh_location(spark, "historical_cost_study")
+    return studies.historical_cost_study(t, _cost_timeline(spark, location, t), output)
+
+
+def profit_change_drivers(spark: SparkSession, location: str, years: tuple[int, int] = (2012, 2013)) -> DataFrame:
+    t = _tables(spark, location)
+    return costs.profit_change_drivers(costs.panel_at_cost_in_force(t, _cost_timeline(spark, location, t)), years)
+
+
 def sales_profitability_study(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Run the sales study into ``output``; returns the loss per category and subcategory."""
     output = output or storage.fresh_location(spark, "sales_study")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions import expressions as X
-from marginlens.operators import cohorts, customers, losses, panels, periods
+from marginlens.operators import cohorts, costs, customers, losses, panels, periods
 from marginlens.sources import storage
 from marginlens.sources.ingest import cleaned_tables
 from marginlens.sources.tables import SalesTables
@@ -27,6 +27,29 @@ def _replace(df: DataFrame, target: str, partition_by=None) -> str:
     return storage.save_table(df, target, partition_by=partition_by, mode="overwrite")
 
 
+def _loss_reports(panel: DataFrame, hierarchy: DataFrame, output: str, year: int, months) -> DataFrame:
+    """Write the four below-cost reports; returns the loss per subcategory."""
+    spark = panel.sparkSession
+    _replace(losses.loss_lines(panel, hierarchy, year, months).select(*losses.LOSS_LINE_COLUMNS), f"{output}/loss_lines")
+    _replace(losses.loss_groups(spark.read.parquet(f"{output}/loss_lines")), f"{output}/loss_groups")
+    groups = spark.read.parquet(f"{output}/loss_groups")
+    _replace(losses.top_losses(groups), f"{output}/top_loss_products")
+    _replace(losses.loss_by_subcategory(groups), f"{output}/loss_by_subcategory")
+    return spark.read.parquet(f"{output}/loss_by_subcategory").orderBy(
+        F.col("total_profit").asc_nulls_first(), "category_name", "subcategory_name"
+    )
+
+
+def historical_cost_study(t: SalesTables, timeline: DataFrame, output: str, loss_year: int = 2012, loss_months=(4, 6)) -> DataFrame:
+    """The sales panel and the below-cost reports at the cost in force; returns profit per subcategory at both costs."""
+    schema = f"{panels.SALES_PANEL_SCHEMA}, current_unit_profit decimal(38,6), current_line_profit decimal(38,6)"
+    _replace(costs.panel_at_cost_in_force(t, timeline), f"{output}/sales_panel", ["order_year"])
+    panel = storage.load_table(t.spark, f"{output}/sales_panel", schema)
+    hierarchy = t.per_product(panels.product_hierarchy(t))
+    _loss_reports(panel, hierarchy, output, loss_year, loss_months)
+    return costs.historical_profitability(panel, hierarchy)
+
+
 def sales_profitability_study(
     t: SalesTables,
     output: str,
@@ -50,18 +73,7 @@ def sales_profitability_study(
     _replace(periods.first_half_by_year(panel), f"{output}/first_half_by_year")
     _replace(periods.full_year_comparison(panel), f"{output}/full_year_comparison")
 
-    lines = losses.loss_lines(panel, hierarchy, loss_year, loss_months)
-    _replace(lines.select(*losses.LOSS_LINE_COLUMNS), f"{output}/loss_lines")
-    loss_lines_stored = spark.read.parquet(f"{output}/loss_lines")
-    groups = losses.loss_groups(loss_lines_stored)
-    _replace(groups, f"{output}/loss_groups")
-    groups_stored = spark.read.parquet(f"{output}/loss_groups")
-    _replace(losses.top_losses(groups_stored), f"{output}/top_loss_products")
-    by_subcategory = losses.loss_by_subcategory(groups_stored)
-    _replace(by_subcategory, f"{output}/loss_by_subcategory")
-    return spark.read.parquet(f"{output}/loss_by_subcategory").orderBy(
-        F.col("total_profit").asc_nulls_first(), "category_name", "subcategory_name"
-    )
+    return _loss_reports(panel, hierarchy, output, loss_year, loss_months)
 
 
 def customer_value_study(t: SalesTables, output: str, min_discount: Decimal | str | float = 0) -> DataFrame:

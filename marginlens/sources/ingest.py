@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.sources import storage
@@ -133,6 +133,40 @@ def check_products(products: DataFrame, subcategories: DataFrame, categories: Da
     return Checked(clean, rejected.select(*products.columns, REASON))
 
 
+def check_cost_history(history: DataFrame, products: DataFrame) -> Checked:
+    """One timeline of costs for each product, without overlaps.
+
+    The latest version of each valid entry counts.  An entry holds from its start to the
+    day before the product's next entry, or to its own end where that is earlier; days
+    between entries have no cost.  Of entries with the same product and start the one
+    with the greatest ``cost_id`` stays, and the others are rejected as displaced.
+    """
+    known = products.select(F.col("product_id").alias("_known")).where("_known is not null").distinct()
+    start, end = F.to_date("start_date"), F.to_date("end_date")
+    valid, rejected = _split(
+        history.join(known, F.col("product_id") == F.col("_known"), "left"),
+        [
+            (F.col("cost_id").isNull(), "missing cost_id"),
+            (F.col("_known").isNull(), "unknown product_id"),
+            (start.isNull(), "missing start_date"),
+            (F.col("standard_cost").isNull(), "missing standard_cost"),
+            (_negative("standard_cost"), "negative standard_cost"),
+            (end < start, "ends before it starts"),
+        ],
+    )
+    latest = Window.partitionBy("cost_id").orderBy(F.desc("modified_at"))
+    current = valid.withColumn("_version", F.row_number().over(latest)).where(F.col("_version") == 1)
+    same_start = Window.partitionBy("product_id", start).orderBy(F.desc("cost_id"))
+    current = current.withColumn("_place", F.row_number().over(same_start))
+    displaced = current.where(F.col("_place") > 1).withColumn(REASON, F.lit("displaced by an entry with the same start"))
+    until_next = F.date_sub(F.lead(start).over(Window.partitionBy("product_id").orderBy(start)), 1)
+    clean = current.where(F.col("_place") == 1).select(
+        "cost_id", "product_id", start.alias("valid_from"), F.least(end, until_next).alias("valid_to"), "standard_cost"
+    )
+    columns = [*history.columns, REASON]
+    return Checked(clean, rejected.select(*columns).unionByName(displaced.select(*columns)))
+
+
 def _write(checked: Checked, target: str, name: str) -> DataFrame:
     storage.save_table(checked.quarantine, f"{target}/{name}_quarantine", mode="overwrite")
     storage.save_table(checked.clean, f"{target}/{name}", mode="overwrite")
@@ -162,6 +196,11 @@ def ingest_product_catalogue(t: SalesTables, target: str) -> DataFrame:
     return _write(checked, target, "products")
 
 
+def ingest_product_cost_history(history: DataFrame, products: DataFrame, target: str) -> DataFrame:
+    """Write ``product_cost_history`` (one timeline for each product) and its quarantine under ``target``."""
+    return _write(check_cost_history(history, products), target, "product_cost_history")
+
+
 def cleaned_tables(t: SalesTables) -> SalesTables:
     """The bundle with orders and lines validated as the ingest jobs do (rejected rows left out).
 

@@ -38,6 +38,11 @@ PRODUCT_SUBCATEGORIES = "subcategory_id int, category_id int, subcategory_name s
 
 PRODUCT_CATEGORIES = "category_id int, category_name string"
 
+PRODUCT_COST_HISTORY = (
+    "cost_id bigint, product_id bigint, start_date timestamp_ntz, end_date timestamp_ntz, "
+    "standard_cost decimal(19,4), modified_at timestamp_ntz"
+)
+
 RAW_SCHEMAS: dict[str, str] = {
     "order_headers": ORDER_HEADERS,
     "order_details": ORDER_DETAILS,
@@ -45,6 +50,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "products": PRODUCTS,
     "product_subcategories": PRODUCT_SUBCATEGORIES,
     "product_categories": PRODUCT_CATEGORIES,
+    "product_cost_history": PRODUCT_COST_HISTORY,
 }
 
 

@@ -3,9 +3,8 @@
 The raw extracts are dirty: an order can arrive in several versions (the one
 with the greatest ``modified_at`` is current), and both orders and lines can
 arrive as exact copies.  ``current_orders`` and ``distinct_lines`` turn them
-into one row per order and one row per line.  Both cluster their output on
-``order_id``, so joining lines to their orders and aggregating lines per order
-reuse the same shuffle.
+into one row per order (clustered by ``order_id``) and one row per line
+(clustered by ``detail_id``).
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from marginlens.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, row_count_at_most
 from marginlens.sources import schemas
 
-TABLE_NAMES = tuple(schemas.RAW_SCHEMAS)
+# The tables every report shares; the cost history is read by the reports that need it.
+TABLE_NAMES = tuple(name for name in schemas.RAW_SCHEMAS if name != "product_cost_history")
 
 
 @dataclass(frozen=True)

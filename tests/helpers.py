@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "order_headers", "order_details", "customers", "products", "product_subcategories", "product_categories",
+    "product_cost_history",
 )
 
 

@@ -67,6 +67,10 @@ KEYS = {
     "ingest_order_details": ("detail_id",),
     "ingest_customers": ("customer_id",),
     "ingest_product_catalogue": ("product_id",),
+    "seasonal_promotion_report": ("order_year", "order_month", "subcategory_id", "discounted"),
+    "ingest_product_cost_history": ("cost_id",),
+    "historical_cost_profitability_study": ("category_id", "subcategory_id"),
+    "profit_change_drivers": ("product_id",),
     "sales_profitability_study": ("category_name", "subcategory_name"),
     "customer_value_study": ("cohort", "subcategory_name"),
 }
@@ -82,5 +86,6 @@ SQL = reference_sql()
 def test_report_matches_reference_sql(spark, data_root, dataset, name):
     location = f"{data_root}/{dataset}"
     df = getattr(jobs, name)(spark, location)
+    assert name in KEYS or "customer_id" in df.columns, f"add the columns that identify a row of {name} to KEYS"
     key = KEYS.get(name, ("customer_id",))
     assert_matches_sql(df, location, SQL[name], key=key, ordered=name in ORDERED)
