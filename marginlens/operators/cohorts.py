@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import expressions as X
@@ -202,3 +202,72 @@ def customer_value_by_discount_depth(t: SalesTables, width_pct: int = 5) -> Data
         )
         .orderBy("band_start_pct")
     )
+
+
+def _latest_day(t: SalesTables):
+    """The latest calendar date of all orders (one value read back)."""
+    return t.orders.agg(F.max(X.calendar_day())).first()[0]
+
+
+def first_discount_effect(t: SalesTables, window: int = 180) -> DataFrame:
+    """Orders and spend in the ``window`` days before and after customers' first discount, by its greatest rate that day.
+
+    Only customers whose two windows are fully observed count: they ordered at least
+    ``window`` days before their first discount, and orders are known for at least as
+    long after it.  Orders of the day itself are in neither window.
+    """
+    latest = F.lit(_latest_day(t)).cast("date")
+    lines = t.lines.where(F.col("unit_price_discount") > 0)
+    discounts = lines.groupBy("order_id").agg(F.max("unit_price_discount").alias("rate"))
+    orders = t.orders.select("order_id", "customer_id", X.calendar_day().alias("day"), "subtotal")
+    days = (
+        orders.join(discounts, "order_id", "left")
+        .groupBy("customer_id", "day")
+        .agg(F.count("*").alias("orders"), F.sum("subtotal").alias("spend"), F.max("rate").alias("rate"))
+    )
+    discount_day = F.when(F.col("rate").isNotNull(), F.col("day"))
+    customers = days.groupBy("customer_id").agg(
+        F.min("day").alias("first"), F.min(discount_day).alias("event"), F.min_by("rate", discount_day).alias("first_discount")
+    )
+    observed = customers.where(
+        (F.datediff("event", "first") >= window) & (F.datediff(latest, "event") >= window)
+    ).select("customer_id", "event", "first_discount")
+    after = F.datediff("day", "event")
+    windows = {"before": after.between(-window, -1), "after": after.between(1, window)}
+    per_customer = days.drop("rate").join(observed, "customer_id").groupBy("customer_id", "first_discount").agg(
+        *[F.sum(F.when(inside, F.col("orders"))).alias(f"orders_{name}") for name, inside in windows.items()],
+        *[F.sum(F.when(inside, F.col("spend"))).alias(f"spend_{name}") for name, inside in windows.items()],
+    )
+    sums = {"orders_before": "bigint", "orders_after": "bigint", "spend_before": "decimal(38,4)", "spend_after": "decimal(38,4)"}
+    return (
+        per_customer.groupBy("first_discount")
+        .agg(F.count("*").alias("customers"), *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in sums.items()])
+        .orderBy("first_discount")
+    )
+
+
+def customer_survival(t: SalesTables, inactive: int = 180, min_discount: Decimal | str | float = 0) -> DataFrame:
+    """Product-limit estimate of how long customers keep buying, for each discount cohort.
+
+    A customer is lost when their last order lies more than ``inactive`` days before the
+    latest of all; the others are unfinished and count as at risk up to their life span
+    so far.  One row for each life span at which customers were lost.
+    """
+    latest = F.lit(_latest_day(t)).cast("date")
+    discounted = discounted_customers(t, min_discount).withColumn("cohort", F.lit("discounted"))
+    lives = t.orders.groupBy("customer_id").agg(F.min(X.calendar_day()).alias("first"), F.max(X.calendar_day()).alias("last"))
+    lost = (F.datediff(latest, "last") > inactive).cast("bigint")
+    # one row for each cohort and number of days
+    spans = (
+        lives.join(discounted, "customer_id", "left")
+        .groupBy(F.coalesce("cohort", F.lit("undiscounted")).alias("cohort"), F.datediff("last", "first").alias("life_span_days"))
+        .agg(F.count("*").alias("customers"), F.sum(lost).alias("lost"))
+    )
+    longer = Window.partitionBy("cohort").orderBy(F.desc("life_span_days"))
+    shorter = Window.partitionBy("cohort").orderBy("life_span_days").rowsBetween(Window.unboundedPreceding, 0)
+    rows = spans.withColumn("at_risk", F.sum("customers").over(longer)).where("lost > 0")
+    kept = 1 - F.col("lost") / F.col("at_risk")
+    # the product of all shares so far; the last row of a cohort may leave nobody
+    log = F.sum(F.when(kept > 0, F.log(kept))).over(shorter)
+    survival = F.when(F.min(kept).over(shorter) > 0, F.exp(log)).otherwise(0.0)
+    return rows.select("cohort", "life_span_days", "at_risk", "lost", survival.alias("survival")).orderBy("cohort", "life_span_days")

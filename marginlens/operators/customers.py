@@ -86,19 +86,13 @@ def _mean_gap(first: Column, last: Column, days: Column) -> Column:
     return F.when(days > 0, (_span_days(last, first) + 1).cast("double") / days)
 
 
-def customer_metrics(
+def customer_days(
     t: SalesTables,
     min_discount: Decimal | str | float = 0,
     cohort_min_discount: Decimal | str | float | None = None,
     include_lines: bool = True,
 ) -> DataFrame:
-    """All metrics for every customer id that has a current order (known customer or not).
-
-    ``cohort_lines`` counts lines above ``cohort_min_discount`` (default
-    ``min_discount``) and decides cohort membership.  With
-    ``include_lines=False`` only the order-based metrics are computed, which
-    skips reading the lines altogether.
-    """
+    """What each customer id ordered on each day, over all current orders."""
     orders = t.orders.select("order_id", "customer_id", X.calendar_day().alias("day"), "subtotal")
     day_aggs = [F.count("*").alias("orders"), F.sum("subtotal").alias("subtotal")]
     if include_lines:
@@ -112,35 +106,62 @@ def customer_metrics(
             F.sum("paid_discounted").alias("paid_discounted"),
             F.sum("saved_discounted").alias("saved_discounted"),
         ]
-    per_day = orders.groupBy("customer_id", "day").agg(*day_aggs)
+    return orders.groupBy("customer_id", "day").agg(*day_aggs)
 
-    aggs = [
-        F.sum("subtotal").alias("_subtotal"),
-        F.sum("orders").alias("order_count"),
-        F.min("day").alias("_first"),
-        F.max("day").alias("_last"),
-    ]
+
+def summed_days(include_lines: bool = True) -> dict[str, Column]:
+    """The sums over a customer's days that ``finished_metrics`` needs, by name.
+
+    Names that begin with ``_first`` are minima and those with ``_last`` maxima; all
+    others are sums.  Sums over some of a customer's days can be combined accordingly.
+    """
+    aggs = {
+        "_subtotal": F.sum("subtotal"),
+        "order_count": F.sum("orders"),
+        "_first": F.min("day"),
+        "_last": F.max("day"),
+    }
     if include_lines:
         line_day = F.when(F.col("has_lines"), F.col("day"))
         discount_day = F.when(F.col("has_discount"), F.col("day"))
-        aggs += [
-            F.min(line_day).alias("_first_line"),
-            F.max(line_day).alias("_last_line"),
-            F.count_if(F.col("has_lines")).alias("_line_days"),
-            F.min(discount_day).alias("_first_discount"),
-            F.max(discount_day).alias("_last_discount"),
-            F.count_if(F.col("has_discount")).alias("_discount_days"),
-            F.coalesce(F.sum("n_discounted"), F.lit(0)).alias("discount_lines"),
-            F.coalesce(F.sum("n_cohort"), F.lit(0)).alias("cohort_lines"),
-            F.sum("rate_sum").alias("_rate_sum"),
-            F.sum("paid_discounted").alias("_paid"),
-            F.sum("saved_discounted").alias("_saved"),
-        ]
-    per_customer = per_day.groupBy("customer_id").agg(*aggs)
+        aggs |= {
+            "_first_line": F.min(line_day),
+            "_last_line": F.max(line_day),
+            "_line_days": F.count_if(F.col("has_lines")),
+            "_first_discount": F.min(discount_day),
+            "_last_discount": F.max(discount_day),
+            "_discount_days": F.count_if(F.col("has_discount")),
+            "discount_lines": F.coalesce(F.sum("n_discounted"), F.lit(0)),
+            "cohort_lines": F.coalesce(F.sum("n_cohort"), F.lit(0)),
+            "_rate_sum": F.sum("rate_sum"),
+            "_paid": F.sum("paid_discounted"),
+            "_saved": F.sum("saved_discounted"),
+        }
+    return {name: total.alias(name) for name, total in aggs.items()}
+
+
+def customer_metrics(
+    t: SalesTables,
+    min_discount: Decimal | str | float = 0,
+    cohort_min_discount: Decimal | str | float | None = None,
+    include_lines: bool = True,
+) -> DataFrame:
+    """All metrics for every customer id that has a current order (known customer or not).
 
+    ``cohort_lines`` counts lines above ``cohort_min_discount`` (default
+    ``min_discount``) and decides cohort membership.  With
+    ``include_lines=False`` only the order-based metrics are computed, which
+    skips reading the lines altogether.
+    """
+    per_day = customer_days(t, min_discount, cohort_min_discount, include_lines)
+    return finished_metrics(per_day.groupBy("customer_id").agg(*summed_days(include_lines).values()), include_lines)
+
+
+def finished_metrics(sums: DataFrame, include_lines: bool = True, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """The metrics from the sums of ``summed_days``, one row for each row of ``sums``."""
     avg_purchase = X.double_ratio(F.col("_subtotal"), F.col("order_count"))
     columns = [
-        "customer_id",
+        *keys,
         F.col("_subtotal").cast("double").alias("purchase_value"),
         "order_count",
         avg_purchase.alias("avg_purchase_value"),
@@ -166,7 +187,7 @@ def customer_metrics(
                 "discount_saving_avg"
             ),
         ]
-    return per_customer.select(*columns)
+    return sums.select(*columns)
 
 
 def for_every_customer(t: SalesTables, metrics: DataFrame, columns: tuple[str, ...]) -> DataFrame:

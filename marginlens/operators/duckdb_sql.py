@@ -729,6 +729,77 @@ SELECT product_id, CAST(u0 AS BIGINT) AS units_0, CAST(u1 AS BIGINT) AS units_1,
 FROM judged"""
 
 
+_MONTHS = """
+SELECT order_year, order_month, count(DISTINCT order_id) AS orders, count(detail_id) AS lines,
+       CAST(sum(line_total) AS DECIMAL(38, 6)) AS income, CAST(sum(line_profit) AS DECIMAL(38, 6)) AS profit
+FROM panel GROUP BY order_year, order_month"""
+
+RESTATED_MONTHLY_REPORTS_SQL = f"""WITH now_months AS (WITH {_PANEL} {_MONTHS}),
+headers_then AS (SELECT * FROM order_headers WHERE modified_at <= TIMESTAMP '2014-01-01'),
+details_then AS (SELECT * FROM order_details WHERE modified_at <= TIMESTAMP '2014-01-01'),
+old_months AS (WITH {_PANEL.replace("order_headers", "headers_then").replace("order_details", "details_then")} {_MONTHS})
+SELECT order_year, order_month, o.orders AS old_orders, n.orders AS new_orders, o.lines AS old_lines, n.lines AS new_lines,
+       o.income AS old_income, n.income AS new_income, o.profit AS old_profit, n.profit AS new_profit
+FROM old_months o FULL JOIN now_months n USING (order_year, order_month)
+WHERE (o.orders, o.lines, o.income, o.profit) IS DISTINCT FROM (n.orders, n.lines, n.income, n.profit)"""
+
+CUSTOMER_COHORT_TRANSITIONS_SQL = f"""WITH {_CURRENT},
+years AS (SELECT DISTINCT CAST(year(order_date) AS INTEGER) AS year FROM orders_now),
+panels AS (
+    SELECT y.year, o.customer_id, CAST(sum(o.subtotal) AS DOUBLE) AS value,
+           CASE WHEN bool_or(EXISTS (SELECT 1 FROM lines_now d WHERE d.order_id = o.order_id AND d.unit_price_discount > 0))
+                THEN 'discounted' ELSE 'undiscounted' END AS cohort
+    FROM years y JOIN orders_now o ON year(o.order_date) <= y.year
+    WHERE o.customer_id IN (SELECT customer_id FROM customers)
+    GROUP BY ALL
+)
+SELECT p.year, coalesce(b.cohort, 'none') AS cohort_before, p.cohort AS cohort_after, count(*) AS customers,
+       coalesce(sum(b.value), 0) AS purchase_value_before, sum(p.value) AS purchase_value_after
+FROM panels p LEFT JOIN panels b
+  ON b.customer_id = p.customer_id AND b.year = (SELECT max(year) FROM years y WHERE y.year < p.year)
+GROUP BY ALL"""
+
+FIRST_DISCOUNT_EFFECT_SQL = f"""WITH {_CURRENT},
+days AS (SELECT order_id, customer_id, CAST(order_date AS DATE) AS day, subtotal FROM orders_now),
+discounts AS (
+    SELECT o.customer_id, o.day, d.unit_price_discount AS rate
+    FROM days o JOIN lines_now d ON d.order_id = o.order_id WHERE d.unit_price_discount > 0
+),
+events AS (SELECT customer_id, min(day) AS event FROM discounts GROUP BY customer_id),
+observed AS (
+    SELECT e.customer_id, e.event,
+           (SELECT max(rate) FROM discounts x WHERE x.customer_id = e.customer_id AND x.day = e.event) AS first_discount
+    FROM events e
+    WHERE e.event - (SELECT min(day) FROM days o WHERE o.customer_id = e.customer_id) >= 180
+      AND (SELECT max(day) FROM days) - e.event >= 180
+)
+SELECT first_discount, count(DISTINCT v.customer_id) AS customers,
+       count(o.order_id) FILTER (o.day - event BETWEEN -180 AND -1) AS orders_before,
+       count(o.order_id) FILTER (o.day - event BETWEEN 1 AND 180) AS orders_after,
+       CAST(coalesce(sum(o.subtotal) FILTER (o.day - event BETWEEN -180 AND -1), 0) AS DECIMAL(38, 4)) AS spend_before,
+       CAST(coalesce(sum(o.subtotal) FILTER (o.day - event BETWEEN 1 AND 180), 0) AS DECIMAL(38, 4)) AS spend_after
+FROM observed v JOIN days o ON o.customer_id = v.customer_id
+GROUP BY first_discount"""
+
+CUSTOMER_SURVIVAL_CURVES_SQL = f"""WITH {_CURRENT},
+lives AS (
+    SELECT customer_id, CAST(max(CAST(order_date AS DATE)) - min(CAST(order_date AS DATE)) AS INTEGER) AS days,
+           (SELECT max(CAST(order_date AS DATE)) FROM orders_now) - max(CAST(order_date AS DATE)) > 180 AS is_lost,
+           CASE WHEN customer_id IN (SELECT o.customer_id FROM orders_now o JOIN lines_now d ON d.order_id = o.order_id
+                                     WHERE d.unit_price_discount > 0)
+                THEN 'discounted' ELSE 'undiscounted' END AS cohort
+    FROM orders_now GROUP BY customer_id
+),
+steps AS (
+    SELECT l.cohort, l.days,
+           (SELECT count(*) FROM lives r WHERE r.cohort = l.cohort AND r.days >= l.days) AS at_risk, count(*) AS lost
+    FROM lives l WHERE l.is_lost GROUP BY l.cohort, l.days
+)
+SELECT s.cohort, s.days AS life_span_days, s.at_risk, s.lost,
+       (SELECT product(1 - e.lost / e.at_risk) FROM steps e WHERE e.cohort = s.cohort AND e.days <= s.days) AS survival
+FROM steps s"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""
     suffix = "_SQL"

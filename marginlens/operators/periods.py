@@ -184,3 +184,21 @@ def seasonal_promotions(panel: DataFrame, hierarchy: DataFrame, min_discount: fl
             profit().cast(X.MONEY_6).alias("profit"),
         )
     )
+
+
+def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Months whose orders, lines, income or profit differ between two monthly tables, with both sides' figures.
+
+    A month that one side lacks has null figures there.
+    """
+    figures = ["orders", "lines", "income", "profit"]
+    months = ["order_year", "order_month"]
+    sides = [
+        rows.select(*months, F.lit(True).alias(side), *[F.col(c).alias(f"{side}_{c}") for c in figures])
+        for side, rows in (("old", old), ("new", new))
+    ]
+    same = F.col("old").eqNullSafe(F.col("new"))
+    for c in figures:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    both = sides[0].join(sides[1], months, "full").where(~same)
+    return both.select(*months, *[f"{side}_{c}" for c in figures for side in ("old", "new")]).orderBy(*months)

@@ -33,10 +33,16 @@ COMMIT_SCHEMA = (
 CUSTOMER_BUCKETS = 64
 
 
-def last_commit(spark: SparkSession, state_path: str) -> Row | None:
-    """The current commit of a stored panel, or None before the first one."""
+def last_commit(spark: SparkSession, state_path: str, upto: dt.datetime | None = None) -> Row | None:
+    """The current commit of a stored panel, or None before the first one.
+
+    With ``upto`` it is the last one that holds no row written after that time.
+    """
     try:
         commits = storage.load_table(spark, state_path, COMMIT_SCHEMA)
+        if upto is not None:
+            reached = F.greatest("headers_upto", "lines_upto")
+            commits = commits.where(reached <= F.lit(upto).cast("timestamp_ntz"))
         return commits.orderBy(F.desc("version")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -44,9 +50,9 @@ def last_commit(spark: SparkSession, state_path: str) -> Row | None:
         return None
 
 
-def read_panel(spark: SparkSession, panel_path: str, state_path: str, schema: str) -> DataFrame:
-    """The rows of a stored panel as of its last commit."""
-    commit = last_commit(spark, state_path)
+def read_panel(spark: SparkSession, panel_path: str, state_path: str, schema: str, upto: dt.datetime | None = None) -> DataFrame:
+    """The rows of a stored panel as of its last commit, or of the last one that holds no row written after ``upto``."""
+    commit = last_commit(spark, state_path, upto)
     folders = [f"{panel_path}/{run}/part={part}" for part, run in sorted(commit.partitions.items())] if commit else []
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
@@ -61,6 +67,13 @@ def _between(rows: DataFrame, after: dt.datetime | None, upto: dt.datetime | Non
     return rows if after is None else rows.where(F.col("modified_at") > F.lit(after).cast("timestamp_ntz"))
 
 
+def written_by(t: SalesTables, upto: dt.datetime) -> SalesTables:
+    """The tables as they stood at ``upto``: only headers and lines written by then."""
+    return t.with_tables(
+        order_headers=_between(t.order_headers, None, upto), order_details=_between(t.order_details, None, upto)
+    )
+
+
 def _of_orders(t: SalesTables, orders: DataFrame) -> SalesTables:
     """The tables with all rows of ``orders`` only."""
     return t.with_tables(

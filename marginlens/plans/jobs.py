@@ -9,6 +9,7 @@ Every job returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -332,6 +333,14 @@ def customer_value_by_discount_gap_band(spark: SparkSession, location: str, widt
     return cohorts.customer_value_by_gap_band(_tables(spark, location), width, min_discount)
 
 
+def first_discount_effect(spark: SparkSession, location: str, window: int = 180) -> DataFrame:
+    return cohorts.first_discount_effect(_tables(spark, location), window)
+
+
+def customer_survival_curves(spark: SparkSession, location: str, inactive: int = 180, min_discount=0) -> DataFrame:
+    return cohorts.customer_survival(_tables(spark, location), inactive, min_discount)
+
+
 def discount_depth_lifetime_value(spark: SparkSession, location: str, width_pct: int = 5) -> DataFrame:
     return cohorts.customer_value_by_discount_depth(_tables(spark, location), width_pct)
 
@@ -485,3 +494,17 @@ def customer_value_study(spark: SparkSession, location: str, output: str | None
     """Run the customer value study into ``output``; returns the per-subcategory comparison of both cohorts."""
     output = output or storage.fresh_location(spark, "customer_study")
     return studies.customer_value_study(_tables(spark, location), output, min_discount)
+
+
+def restated_monthly_reports(
+    spark: SparkSession, location: str, cutoff: dt.datetime = dt.datetime(2014, 1, 1), output: str | None = None
+) -> DataFrame:
+    """Rewrite the period reports after rows written later than ``cutoff``; returns the months whose figures changed."""
+    output = output or storage.fresh_location(spark, "restated_reports")
+    return studies.restated_monthly_reports(_tables(spark, location), output, cutoff)
+
+
+def customer_cohort_transitions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store a customer panel for each year end; returns how customers moved between the discount cohorts."""
+    output = output or storage.fresh_location(spark, "customer_panels")
+    return studies.customer_cohort_transitions(_tables(spark, location), output)

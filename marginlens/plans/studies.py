@@ -10,13 +10,15 @@ results with identical contents.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions import expressions as X
-from marginlens.operators import cohorts, costs, customers, losses, panels, periods
+from marginlens.operators import cohorts, costs, customers, losses, panels, periods, snapshots
+from marginlens.plans import incremental
 from marginlens.sources import storage
 from marginlens.sources.ingest import cleaned_tables
 from marginlens.sources.tables import SalesTables
@@ -106,3 +108,33 @@ def customer_value_study(t: SalesTables, output: str, min_discount: Decimal | st
     return spark.read.parquet(f"{output}/subcategory_value").orderBy(
         F.when(F.col("cohort") == "discounted", 0).otherwise(1), "subcategory_name"
     )
+
+
+def restated_monthly_reports(t: SalesTables, output: str, cutoff: dt.datetime) -> DataFrame:
+    """Bring the sales panel stored at ``cutoff`` up to date, rewrite the period reports, and list the months that changed.
+
+    The panel as of ``cutoff`` and its refresh are commits of one stored panel under
+    ``output``, so a run that stopped goes on where it was.
+    """
+    store = f"{output}/sales_panel_{cutoff:%Y%m%dT%H%M%S%f}"
+    panel, state = f"{store}/panel", f"{store}/state"
+    incremental.refresh_sales_panel(incremental.written_by(t, cutoff), panel, state)
+    current = incremental.refresh_sales_panel(t, panel, state)
+    before = incremental.read_panel(t.spark, panel, state, panels.SALES_PANEL_SCHEMA, upto=cutoff)
+    for report in (
+        periods.monthly_performance_all_years,
+        periods.quarterly_performance,
+        periods.revenue_growth_yoy,
+        periods.seasonal_peak_months,
+        periods.loss_making_months,
+    ):
+        _replace(report(current), f"{output}/{report.__name__}")
+    months = t.spark.read.parquet(f"{output}/{periods.monthly_performance_all_years.__name__}")
+    return periods.restated_months(periods.monthly_totals(before), months)
+
+
+def customer_cohort_transitions(t: SalesTables, output: str) -> DataFrame:
+    """Write one customer panel for each year under ``output``; returns the moves between the discount cohorts."""
+    _replace(snapshots.yearly_customer_panels(t), f"{output}/customer_panels", ["year"])
+    stored = storage.load_table(t.spark, f"{output}/customer_panels", snapshots.YEARLY_PANEL_SCHEMA)
+    return snapshots.cohort_transitions(stored)

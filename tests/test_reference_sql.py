@@ -70,6 +70,10 @@ KEYS = {
     "seasonal_promotion_report": ("order_year", "order_month", "subcategory_id", "discounted"),
     "ingest_product_cost_history": ("cost_id",),
     "historical_cost_profitability_study": ("category_id", "subcategory_id"),
+    "restated_monthly_reports": ("order_year", "order_month"),
+    "customer_cohort_transitions": ("year", "cohort_before", "cohort_after"),
+    "first_discount_effect": ("first_discount",),
+    "customer_survival_curves": ("cohort", "life_span_days"),
     "profit_change_drivers": ("product_id",),
     "sales_profitability_study": ("category_name", "subcategory_name"),
     "customer_value_study": ("cohort", "subcategory_name"),
