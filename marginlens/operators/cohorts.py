@@ -49,11 +49,24 @@ def cohort_life_span(t: SalesTables, cohort: str, min_discount: Decimal | str |
     return members.agg(mean.alias("avg_life_span_days"))
 
 
-def cohort_purchase_value(t: SalesTables, cohort: str, min_discount: Decimal | str | float = 0) -> DataFrame:
-    """Mean purchase value over the cohort's customer panel, in one row; null when empty."""
-    return customer_panel(t, cohort, cohort_min_discount=min_discount).agg(
-        F.avg("purchase_value").alias("avg_customer_purchase_value")
-    )
+def stored_members(t: SalesTables, panel: DataFrame, cohort: str, min_discount: Decimal | str | float = 0) -> DataFrame:
+    """A cohort's rows of a stored customer panel of all customers, whose discount lines are those above 0.
+
+    Only another ``min_discount`` needs the order tables, to find the cohort's customers.
+    """
+    if Decimal(str(min_discount)) == 0:
+        return restrict_to_cohort(panel.withColumn("cohort_lines", F.col("discount_lines")), cohort).drop("cohort_lines")
+    if cohort == "all":
+        return panel
+    return panel.join(discounted_customers(t, min_discount), "customer_id", "left_semi" if cohort == "discounted" else "left_anti")
+
+
+def cohort_purchase_value(
+    t: SalesTables, cohort: str, min_discount: Decimal | str | float = 0, panel: DataFrame | None = None
+) -> DataFrame:
+    """Mean purchase value over the cohort's customer panel (``panel``, if given), in one row; null when empty."""
+    members = panel if panel is not None else customer_panel(t, cohort, cohort_min_discount=min_discount)
+    return members.agg(F.avg("purchase_value").alias("avg_customer_purchase_value"))
 
 
 def _weighted_mean(value: str, weight: str = "w") -> Column:

@@ -1,8 +1,9 @@
 """Job entry points: each report as a function of (spark, location, parameters).
 
 ``location`` is the folder holding the raw tables (``order_headers.parquet``
-and so on).  The period reports read a stored sales panel instead when ``panel``
-names its folder.  Jobs that store a result take a ``target`` folder; without one
+and so on).  The period and loss reports read a stored sales panel instead when
+``panel`` names its folder, and the reports on the value of a cohort a stored
+customer panel.  Jobs that store a result take a ``target`` folder; without one
 they write to a new folder under the cluster's shared checkpoint folder.
 Every job returns a DataFrame; nothing is collected to the driver.
 """
@@ -14,7 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import analytics, channels, cohorts, costs, customers, losses, models, panels, periods, products, quality
+from marginlens.operators import analytics, channels, cohorts, costs, customers, forecasts, losses, models, panels, periods, products, quality
 from marginlens.functions import sql_functions
 from marginlens.plans import studies
 from marginlens.sources import ingest, storage
@@ -148,34 +149,40 @@ def seasonal_promotion_report(
 # ---------------------------------------------------------------- losses
 
 
-def _loss_lines(spark, location, year, months, match_on="product_id") -> DataFrame:
+def _loss_lines(spark, location, year, months, match_on="product_id", panel=None) -> DataFrame:
     t = _tables(spark, location)
     hierarchy = t.per_product(panels.product_hierarchy(t))
-    return losses.loss_lines(panels.sales_panel(t), hierarchy, year, months, match_on)
+    return losses.loss_lines(_panel(spark, location, panel), hierarchy, year, months, match_on)
 
 
-def loss_lines(spark: SparkSession, location: str, year: int = 2012, months=(4, 6)) -> DataFrame:
-    return _loss_lines(spark, location, year, months).select(*losses.LOSS_LINE_COLUMNS)
+def loss_lines(spark: SparkSession, location: str, year: int = 2012, months=(4, 6), panel: str | None = None) -> DataFrame:
+    return _loss_lines(spark, location, year, months, panel=panel).select(*losses.LOSS_LINE_COLUMNS)
 
 
-def loss_lines_by_name(spark: SparkSession, location: str, year: int = 2012, months=(4, 6)) -> DataFrame:
-    return _loss_lines(spark, location, year, months, "product_name").select(*losses.LOSS_LINE_COLUMNS)
+def loss_lines_by_name(spark: SparkSession, location: str, year: int = 2012, months=(4, 6), panel: str | None = None) -> DataFrame:
+    return _loss_lines(spark, location, year, months, "product_name", panel).select(*losses.LOSS_LINE_COLUMNS)
 
 
-def loss_groups(spark: SparkSession, location: str, year: int = 2012, months=(4, 6), weight: str = "lines") -> DataFrame:
-    return losses.loss_groups(_loss_lines(spark, location, year, months), weight)
+def loss_groups(
+    spark: SparkSession, location: str, year: int = 2012, months=(4, 6), weight: str = "lines", panel: str | None = None
+) -> DataFrame:
+    return losses.loss_groups(_loss_lines(spark, location, year, months, panel=panel), weight)
 
 
-def top_loss_products(spark: SparkSession, location: str, year: int = 2012, months=(4, 6), n: int = 10) -> DataFrame:
-    return losses.top_losses(losses.loss_groups(_loss_lines(spark, location, year, months)), n)
+def top_loss_products(
+    spark: SparkSession, location: str, year: int = 2012, months=(4, 6), n: int = 10, panel: str | None = None
+) -> DataFrame:
+    return losses.top_losses(losses.loss_groups(_loss_lines(spark, location, year, months, panel=panel)), n)
 
 
-def loss_by_subcategory(spark: SparkSession, location: str, year: int = 2012, months=(4, 6)) -> DataFrame:
-    return losses.loss_by_subcategory(losses.loss_groups(_loss_lines(spark, location, year, months)))
+def loss_by_subcategory(spark: SparkSession, location: str, year: int = 2012, months=(4, 6), panel: str | None = None) -> DataFrame:
+    return losses.loss_by_subcategory(losses.loss_groups(_loss_lines(spark, location, year, months, panel=panel)))
 
 
-def loss_by_subcategory_units(spark: SparkSession, location: str, year: int = 2012, months=(4, 6)) -> DataFrame:
-    return losses.loss_by_subcategory_units(_loss_lines(spark, location, year, months))
+def loss_by_subcategory_units(
+    spark: SparkSession, location: str, year: int = 2012, months=(4, 6), panel: str | None = None
+) -> DataFrame:
+    return losses.loss_by_subcategory_units(_loss_lines(spark, location, year, months, panel=panel))
 
 
 # ---------------------------------------------------------------- products
@@ -305,20 +312,31 @@ def life_span_undiscounted(spark: SparkSession, location: str, min_discount=0) -
     return cohorts.cohort_life_span(_tables(spark, location), "undiscounted", min_discount)
 
 
-def purchase_value_discounted(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
-    return cohorts.cohort_purchase_value(_tables(spark, location), "discounted", min_discount)
+def _cohort_panel(spark, location, cohort, min_discount, panel) -> tuple[SalesTables, DataFrame | None]:
+    """The tables, and the members of a cohort from the customer panel stored at ``panel``, if one is given."""
+    t = _tables(spark, location)
+    stored = storage.load_table(spark, panel, CUSTOMER_PANEL_SCHEMA) if panel else None
+    return t, None if stored is None else cohorts.stored_members(t, stored, cohort, min_discount)
+
+
+def purchase_value_discounted(spark: SparkSession, location: str, min_discount=0, panel: str | None = None) -> DataFrame:
+    t, members = _cohort_panel(spark, location, "discounted", min_discount, panel)
+    return cohorts.cohort_purchase_value(t, "discounted", min_discount, members)
 
 
-def purchase_value_undiscounted(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
-    return cohorts.cohort_purchase_value(_tables(spark, location), "undiscounted", min_discount)
+def purchase_value_undiscounted(spark: SparkSession, location: str, min_discount=0, panel: str | None = None) -> DataFrame:
+    t, members = _cohort_panel(spark, location, "undiscounted", min_discount, panel)
+    return cohorts.cohort_purchase_value(t, "undiscounted", min_discount, members)
 
 
-def subcategory_value_discounted(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
-    return cohorts.subcategory_customer_value(_tables(spark, location), "discounted", min_discount)
+def subcategory_value_discounted(spark: SparkSession, location: str, min_discount=0, panel: str | None = None) -> DataFrame:
+    t, members = _cohort_panel(spark, location, "discounted", min_discount, panel)
+    return cohorts.subcategory_customer_value(t, "discounted", min_discount, panel=members)
 
 
-def subcategory_value_undiscounted(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
-    return cohorts.subcategory_customer_value(_tables(spark, location), "undiscounted", min_discount)
+def subcategory_value_undiscounted(spark: SparkSession, location: str, min_discount=0, panel: str | None = None) -> DataFrame:
+    t, members = _cohort_panel(spark, location, "undiscounted", min_discount, panel)
+    return cohorts.subcategory_customer_value(t, "undiscounted", min_discount, panel=members)
 
 
 def subcategory_value_per_customer(spark: SparkSession, location: str, min_discount=0) -> DataFrame:
@@ -504,6 +522,11 @@ def restated_monthly_reports(
     return studies.restated_monthly_reports(_tables(spark, location), output, cutoff)
 
 
+def subcategory_demand_forecast(spark: SparkSession, location: str, horizon: int = 6, panel: str | None = None) -> DataFrame:
+    """Forecast monthly units per subcategory, and test the forecast on the last ``horizon`` months."""
+    return forecasts.subcategory_demand_forecast(_panel(spark, location, panel), _tables(spark, location).products, horizon)
+
+
 def customer_cohort_transitions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a customer panel for each year end; returns how customers moved between the discount cohorts."""
     output = output or storage.fresh_location(spark, "customer_panels")
