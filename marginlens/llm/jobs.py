@@ -112,7 +112,9 @@ def token_totals(spark: SparkSession, location: str, tokenizer: str | None = Non
     version = os.path.basename(path).removesuffix(".json")
     store = fresh_location(spark, "token-totals")
     docs = _table(spark, location, "documents").select("doc_id", "source", "lang", "text")
-    junk = docs.join(_table(spark, location, "labels").where("quality = 0"), "doc_id", "left_semi")
+    poor = _table(spark, location, "labels").where("quality = 0").select("doc_id")
+    # always shuffled, once: whether the ids could be broadcast must not depend on the corpus
+    junk = checkpointed(docs.join(poor.hint("shuffle_hash"), "doc_id", "left_semi"))
     half = junk.withColumn("text", F.expr("left(text, length(text) div 2)"))
     added, gone = F.lit(1).alias("change"), F.lit(-1).alias("change")
     batches = {

@@ -32,6 +32,7 @@ FILE_BYTES = 32 << 20
 _HEAD = struct.Struct("<QI")
 _TAIL = struct.Struct("<I")
 _OPEN = struct.Struct("<?qB")
+INDEX = "file int, offset long, length long, doc_id long, before long, n_tokens long"
 _FILE_NUMBER = r"part-(\d+)[^/]*$"
 
 
@@ -97,6 +98,23 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _records(rows)
 
 
+def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each record lies, from its first bytes alone."""
+    for files in batches:
+        for number, content in zip(files["file"], files["content"]):
+            rows, at, before = [], 0, 0
+            while at < len(content):
+                size, check = _HEAD.unpack_from(content, at)
+                if check != masked_crc(content[at : at + 8]):
+                    raise ValueError("damaged record length")
+                known, doc_id, width = _OPEN.unpack_from(content, at + _HEAD.size)
+                length, tokens = _HEAD.size + size + _TAIL.size + 1, (size - _OPEN.size) // width
+                rows.append((number, at, length, doc_id if known else None, before, tokens))
+                at, before = at + length, before + tokens
+            found = pd.DataFrame(rows, columns=["file", "offset", "length", "doc_id", "before", "n_tokens"])
+            yield found.astype({"doc_id": "Int64"})
+
+
 def _records(rows: list[tuple]) -> pd.DataFrame:
     found = pd.DataFrame(rows, columns=["file", "offset", "length", "doc_id", "before", "n_tokens", "ids"])
     return found.astype({"doc_id": "Int64"})
@@ -123,7 +141,12 @@ def write_records(docs: DataFrame, target: str, tokenizer: str, end_id: int = 1,
     # a text file is the bytes of its rows, each closed by a line feed
     frames = frames.select(F.substring(F.col("frame"), F.lit(1), F.octet_length("frame") - 1).cast("string").alias("value"))
     frames.write.option("lineSep", "\n").text(f"{target}/records")
-    read_records(spark, target).drop("ids").write.parquet(f"{target}/index")
+    _record_files(spark, target).mapInPandas(_index, INDEX).write.parquet(f"{target}/index")
+
+
+def _record_files(spark: SparkSession, target: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(f"{target}/records")
+    return files.select(F.regexp_extract("path", _FILE_NUMBER, 1).cast("int").alias("file"), "content")
 
 
 def read_records(spark: SparkSession, target: str) -> DataFrame:
@@ -132,10 +155,7 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
     ``before`` counts the tokens before the document in its file; ``ids`` holds the
     token ids as little-endian unsigned 32-bit integers.
     """
-    files = spark.read.format("binaryFile").load(f"{target}/records")
-    files = files.select(F.regexp_extract("path", _FILE_NUMBER, 1).cast("int").alias("file"), "content")
-    schema = "file int, offset long, length long, doc_id long, before long, n_tokens long, ids binary"
-    return files.mapInPandas(_decode, schema)
+    return _record_files(spark, target).mapInPandas(_decode, f"{INDEX}, ids binary")
 
 
 def token_positions(spark: SparkSession, target: str) -> DataFrame:
