@@ -26,15 +26,24 @@ from marginlens.sources.storage import checkpointed, fresh_location
 # Different terms that one vocabulary is fitted on; it lies on the driver and on every executor.
 FIT_TERMS = 2_000_000
 # Term counts of sources that are compared in one task.
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 250_000
+# Documents that one step in Python works on.
+PIECE_ROWS = 1_000
 # Bytes of terms: ASCII letters, in lower case, and those of all other characters.
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_TERM = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 
 
-def _split_terms(batches):
-    """The terms of the texts of a batch, found in all of its bytes at once."""
+def _pieces(batches):
+    """The rows of all batches, a few at a time, as work on them takes many times their own memory."""
     for batch in batches:
+        for n in range(0, len(batch), PIECE_ROWS):
+            yield batch.slice(n, PIECE_ROWS)
+
+
+def _split_terms(batches):
+    """The terms of some texts, found in all of their bytes at once."""
+    for batch in _pieces(batches):
         text = batch.column("text").cast(pa.string())
         _, offsets, data = text.buffers()
         borders = np.frombuffer(offsets, np.int32)[text.offset : text.offset + len(text) + 1]
@@ -54,11 +63,9 @@ def _split_terms(batches):
 
 
 def _sum_vectors(batches):
-    """The sum of the count vectors of each source in a batch, as rows of source, index and n."""
-    for batch in batches:
+    """The sums of the count vectors of each source, some rows at a time, as rows of source, index and n."""
+    for batch in _pieces(batches):
         counts = batch.column("counts")
-        if not len(counts):
-            continue
         indices, values = counts.field("indices"), counts.field("values")
         source = batch.column("source").dictionary_encode()
         index = indices.flatten().to_numpy().astype(np.int64)
