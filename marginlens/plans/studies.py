@@ -20,7 +20,7 @@ from marginlens.functions import expressions as X
 from marginlens.operators import cohorts, costs, customers, losses, panels, periods, snapshots
 from marginlens.plans import incremental
 from marginlens.sources import storage
-from marginlens.sources.ingest import cleaned_tables
+from marginlens.sources.ingest import cleaned_tables, rejected_rows
 from marginlens.sources.tables import SalesTables
 
 
@@ -62,6 +62,8 @@ def sales_profitability_study(
 ) -> DataFrame:
     """Panels, monthly and yearly income and profit, and the below-cost reports; returns the loss per subcategory."""
     clean = cleaned_tables(t)
+    for name, rows in rejected_rows(t).items():
+        _replace(rows, f"{output}/{name}_quarantine")
     _replace(panels.sales_panel(clean), f"{output}/sales_panel", ["order_year"])
     _replace(panels.product_hierarchy(clean), f"{output}/product_hierarchy")
     spark = t.spark

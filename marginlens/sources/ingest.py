@@ -201,6 +201,14 @@ def ingest_product_cost_history(history: DataFrame, products: DataFrame, target:
     return _write(check_cost_history(history, products), target, "product_cost_history")
 
 
+def rejected_rows(t: SalesTables) -> dict[str, DataFrame]:
+    """The header and line rows that ``cleaned_tables`` leaves out, each with its reason."""
+    return {
+        "order_headers": _split(t.order_headers, header_rules())[1],
+        "order_details": check_order_details(t.order_details, t.order_headers).quarantine,
+    }
+
+
 def cleaned_tables(t: SalesTables) -> SalesTables:
     """The bundle with orders and lines validated as the ingest jobs do (rejected rows left out).
 
