@@ -799,6 +799,111 @@ SELECT s.cohort, s.days AS life_span_days, s.at_risk, s.lost,
        (SELECT product(1 - e.lost / e.at_risk) FROM steps e WHERE e.cohort = s.cohort AND e.days <= s.days) AS survival
 FROM steps s"""
 
+LOSS_LEADER_STUDY_SQL = f"""WITH {_PANEL},
+bought AS (
+    SELECT p.order_id, p.product_id, p.line_profit, o.customer_id, CAST(o.order_date AS DATE) AS day
+    FROM panel p JOIN orders_now o ON o.order_id = p.order_id WHERE p.product_id IS NOT NULL
+),
+losing AS (
+    SELECT product_id, max(product_name) AS product_name, sum(line_profit) AS profit
+    FROM panel WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(line_profit) < 0
+),
+holding AS (SELECT DISTINCT product_id, order_id FROM bought WHERE product_id IN (SELECT product_id FROM losing)),
+won AS (
+    SELECT DISTINCT b.product_id, b.customer_id, b.day
+    FROM bought b JOIN losing l ON l.product_id = b.product_id
+    WHERE b.day = (SELECT min(CAST(o.order_date AS DATE)) FROM orders_now o WHERE o.customer_id = b.customer_id)
+),
+companions AS (
+    SELECT h.product_id, count(DISTINCT h.order_id) AS orders,
+           coalesce(sum(b.line_profit) FILTER (WHERE b.product_id <> h.product_id), 0) AS companion_profit
+    FROM holding h JOIN bought b ON b.order_id = h.order_id GROUP BY h.product_id
+),
+returns AS (
+    SELECT w.product_id, sum(b.line_profit) AS later_profit
+    FROM won w JOIN bought b ON b.customer_id = w.customer_id AND b.day > w.day
+    LEFT JOIN holding h ON h.order_id = b.order_id AND h.product_id = w.product_id
+    WHERE h.order_id IS NULL GROUP BY w.product_id
+)
+SELECT l.product_id, l.product_name, l.profit, c.orders, c.companion_profit,
+       (SELECT count(*) FROM won w WHERE w.product_id = l.product_id) AS customers_won,
+       coalesce(r.later_profit, 0) AS later_profit, l.profit + c.companion_profit + coalesce(r.later_profit, 0) AS total_profit
+FROM losing l JOIN companions c ON c.product_id = l.product_id LEFT JOIN returns r ON r.product_id = l.product_id"""
+
+PACKAGE_DEAL_PLAN_SQL = f"""WITH {_CURRENT}, {_HIERARCHY},
+items AS (SELECT DISTINCT o.order_id, d.product_id FROM orders_now o JOIN lines_now d ON d.order_id = o.order_id),
+baskets AS (SELECT count(DISTINCT order_id) AS n FROM items),
+sold AS (SELECT product_id, count(*) AS orders FROM items GROUP BY product_id),
+mains AS (SELECT i.* FROM items i JOIN hierarchy h ON h.product_id = i.product_id WHERE h.category_id = 1),
+extras AS (SELECT i.* FROM items i JOIN hierarchy h ON h.product_id = i.product_id WHERE h.category_id = 4),
+packages AS (
+    SELECT m.product_id AS main_id, a.product_id AS extra_1, CAST(NULL AS BIGINT) AS extra_2, count(*) AS orders
+    FROM mains m JOIN extras a ON a.order_id = m.order_id GROUP BY ALL
+    UNION ALL
+    SELECT m.product_id, a.product_id, b.product_id, count(*)
+    FROM mains m JOIN extras a ON a.order_id = m.order_id
+    JOIN extras b ON b.order_id = m.order_id AND b.product_id > a.product_id GROUP BY ALL
+)
+SELECT k.main_id, k.extra_1, k.extra_2, k.orders,
+       (k.orders / n) / ((sm.orders / n) * (sa.orders / n) * CASE WHEN k.extra_2 IS NULL THEN 1 ELSE sb.orders / n END) AS lift,
+       CAST(m.list_price + a.list_price + CASE WHEN k.extra_2 IS NULL THEN 0 ELSE b.list_price END AS DECIMAL(38, 4)) AS list_total,
+       1 - 1.10 * (m.standard_cost + a.standard_cost + CASE WHEN k.extra_2 IS NULL THEN 0 ELSE b.standard_cost END)
+           / nullif(m.list_price + a.list_price + CASE WHEN k.extra_2 IS NULL THEN 0 ELSE b.list_price END, 0) AS max_discount
+FROM packages k CROSS JOIN baskets
+JOIN sold sm ON sm.product_id = k.main_id JOIN products m ON m.product_id = k.main_id
+JOIN sold sa ON sa.product_id = k.extra_1 JOIN products a ON a.product_id = k.extra_1
+LEFT JOIN sold sb ON sb.product_id = k.extra_2 LEFT JOIN products b ON b.product_id = k.extra_2
+WHERE k.orders * 1000 >= n"""
+
+
+def _mean(total: str, days: str) -> str:
+    """A total / a number of days, rounded half away from zero to 6 places, exactly."""
+    millionths = f"CAST(({total}) * 1000000 AS HUGEINT)"
+    return f"""CASE WHEN {days} > 0 THEN CAST(CAST(
+    sign({millionths}) * ((abs({millionths}) * 2 + {days}) // (2 * {days})) AS DECIMAL(31, 0)) * 0.000001 AS DECIMAL(38, 6)) END"""
+
+
+PROMOTION_UPLIFT_STUDY_SQL = f"""WITH {_PANEL},
+sold AS (
+    SELECT CAST(p.order_date AS DATE) AS day, s.subcategory_id, p.order_qty, p.line_profit, p.unit_price_discount
+    FROM panel p LEFT JOIN products s ON s.product_id = p.product_id WHERE p.detail_id IS NOT NULL
+),
+promotions AS (SELECT day FROM sold GROUP BY day HAVING count(*) FILTER (WHERE unit_price_discount > 0) * 10 >= count(*) * 9),
+ordinary AS (
+    SELECT CAST(r.day AS DATE) AS day
+    FROM (SELECT unnest(generate_series(min(CAST(order_date AS DATE)), max(CAST(order_date AS DATE)), INTERVAL 1 DAY)) AS day
+          FROM orders_now) r
+    WHERE CAST(r.day AS DATE) NOT IN (SELECT day FROM promotions)
+),
+near AS (
+    SELECT p.day AS promotion_day, o.day, abs(o.day - p.day) BETWEEN 8 AND 28 AS is_baseline
+    FROM promotions p JOIN ordinary o ON abs(o.day - p.day) BETWEEN 8 AND 28 OR o.day - p.day BETWEEN 1 AND 7
+),
+counts AS (
+    SELECT p.day, count(n.day) FILTER (WHERE n.is_baseline) AS nb, count(n.day) FILTER (WHERE NOT n.is_baseline) AS na
+    FROM promotions p LEFT JOIN near n ON n.promotion_day = p.day GROUP BY p.day
+),
+per_day AS (
+    SELECT day, subcategory_id, sum(order_qty) AS units, coalesce(sum(line_profit), 0) AS profit FROM sold GROUP BY ALL
+),
+sums AS (
+    SELECT c.day, c.nb, c.na, g.subcategory_id,
+           coalesce((SELECT sum(s.units) FROM per_day s WHERE s.day = c.day AND s.subcategory_id IS NOT DISTINCT FROM g.subcategory_id), 0) AS u,
+           coalesce((SELECT sum(s.profit) FROM per_day s WHERE s.day = c.day AND s.subcategory_id IS NOT DISTINCT FROM g.subcategory_id), 0) AS p,
+           coalesce(b.bu, 0) AS bu, coalesce(b.bp, 0) AS bp, coalesce(b.au, 0) AS au, coalesce(b.ap, 0) AS ap
+    FROM counts c CROSS JOIN (SELECT DISTINCT subcategory_id FROM sold) g
+    LEFT JOIN (
+        SELECT n.promotion_day, s.subcategory_id,
+               sum(s.units) FILTER (WHERE n.is_baseline) AS bu, sum(s.profit) FILTER (WHERE n.is_baseline) AS bp,
+               sum(s.units) FILTER (WHERE NOT n.is_baseline) AS au, sum(s.profit) FILTER (WHERE NOT n.is_baseline) AS ap
+        FROM near n JOIN per_day s ON s.day = n.day GROUP BY ALL
+    ) b ON b.promotion_day = c.day AND b.subcategory_id IS NOT DISTINCT FROM g.subcategory_id
+)
+SELECT day AS promotion_day, subcategory_id, CAST(u AS BIGINT) AS units, CAST(p AS DECIMAL(38, 6)) AS profit,
+       {_mean("bu", "nb")} AS baseline_units, {_mean("bp", "nb")} AS baseline_profit,
+       {_mean("(u + au) * nb - bu * (1 + na)", "nb")} AS net_units, {_mean("(p + ap) * nb - bp * (1 + na)", "nb")} AS net_profit
+FROM sums"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every report's reference SQL, keyed by report name."""

@@ -15,7 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import analytics, channels, cohorts, costs, customers, forecasts, losses, models, panels, periods, products, quality
+from marginlens.operators import analytics, channels, cohorts, costs, customers, forecasts, losses, models, panels, periods, pricing, products, promotions, quality
 from marginlens.functions import sql_functions
 from marginlens.plans import studies
 from marginlens.sources import ingest, storage
@@ -527,6 +527,41 @@ def subcategory_demand_forecast(spark: SparkSession, location: str, horizon: int
     return forecasts.subcategory_demand_forecast(_panel(spark, location, panel), _tables(spark, location).products, horizon)
 
 
+def customer_spend_forecast(spark: SparkSession, location: str, horizon: int = 180) -> DataFrame:
+    """Forecast what each customer spends in the next ``horizon`` days, and test the forecast on the last ones."""
+    return forecasts.customer_spend_forecast(_tables(spark, location), horizon)
+
+
+def loss_leader_study(spark: SparkSession, location: str, panel: str | None = None) -> DataFrame:
+    """Whether the other goods and the customers that a loss-making product brings earn its loss back."""
+    return pricing.loss_leaders(_panel(spark, location, panel), _tables(spark, location).orders)
+
+
+def package_deal_plan(
+    spark: SparkSession, location: str, main: int = 1, extra: int = 4, min_share="0.001", min_margin="0.10"
+) -> DataFrame:
+    """Packages that customers already buy together, with the discount each can bear."""
+    t = _tables(spark, location)
+    return pricing.package_deals(t, panels.product_hierarchy(t), main, extra, min_share, min_margin)
+
+
+def price_response_study(spark: SparkSession, location: str, min_margin="0.10", panel: str | None = None) -> DataFrame:
+    """How units sold react to the price, and the profit if no line were sold below a minimum margin."""
+    return pricing.price_response(_tables(spark, location), _panel(spark, location, panel), min_margin)
+
+
+def promotion_uplift_study(spark: SparkSession, location: str, share="0.9", panel: str | None = None) -> DataFrame:
+    """What shop-wide promotion days gained over ordinary days, less the dip after them."""
+    return promotions.promotion_uplift(_tables(spark, location), _panel(spark, location, panel), share)
+
+
+def matched_discount_comparison(
+    spark: SparkSession, location: str, start: dt.date = dt.date(2013, 1, 1), window: int = 180, width: float = 0.05
+) -> DataFrame:
+    """Later spending of newly discounted customers against similar customers who paid full prices."""
+    return promotions.matched_discount_comparison(_tables(spark, location), start, window, width)
+
+
 def customer_cohort_transitions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store a customer panel for each year end; returns how customers moved between the discount cohorts."""
     output = output or storage.fresh_location(spark, "customer_panels")

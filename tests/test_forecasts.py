@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from marginlens.operators.forecasts import season_factors, subcategory_demand_forecast
+from marginlens.operators.forecasts import customer_spend_forecast, season_factors, subcategory_demand_forecast
 from marginlens.plans import jobs
 
+from . import fixture
+
 
 def _panel(spark, sales):
     rows = [(product, dt.datetime(year, month, 3), units) for (product, year, month), units in sales.items()]
@@ -57,3 +60,24 @@ def test_backtest_beats_the_year_before(spark, data_root, dataset):
     errors = [F.sum(F.abs(F.col(c) - F.col("units_actual"))) for c in ("units_forecast", "units_year_before")]
     ours, year_before = tested.agg(*errors).first()
     assert ours < 0.8 * year_before
+
+
+def test_spending_forecast_beats_past_spending_and_the_mean(spark, data_root):
+    rows = jobs.customer_spend_forecast(spark, f"{data_root}/sf0.1").where("period = 'backtest'")
+    mean = rows.agg(F.avg(F.col("spend_before").cast("double"))).first()[0]
+    errors = [F.sum(F.pow(F.col("spend_actual").cast("double") - c, 2)) for c in (F.col("spend_forecast"), F.col("spend_before").cast("double"), F.lit(mean))]
+    ours, before, flat = rows.agg(*errors).first()
+    assert ours < 0.8 * min(before, flat)
+
+
+def test_spending_backtest_does_not_see_later_orders(spark):
+    def forecast(extra):
+        orders = [(n, n % 5, dt.datetime(2012, 1, 1) + dt.timedelta(days=7 * n), n * 3 % 11) for n in range(60)] + extra
+        t = fixture.build(spark, [(*o[:3], D(o[3])) for o in orders], [], customers=range(5), odd_rows=False)
+        rows = customer_spend_forecast(t, horizon=60).collect()
+        assert all(r.spend_forecast >= 0 for r in rows)
+        assert {r.spend_actual is None for r in rows if r.period == "future"} == {True}
+        return {r.customer_id: r.spend_forecast for r in rows if r.period == "backtest"}
+
+    last_day = dt.datetime(2012, 1, 1) + dt.timedelta(days=7 * 59)
+    assert forecast([]) == pytest.approx(forecast([(99, 2, last_day - dt.timedelta(days=3), 5000)]))

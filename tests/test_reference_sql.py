@@ -75,6 +75,9 @@ KEYS = {
     "first_discount_effect": ("first_discount",),
     "customer_survival_curves": ("cohort", "life_span_days"),
     "profit_change_drivers": ("product_id",),
+    "loss_leader_study": ("product_id",),
+    "package_deal_plan": ("main_id", "extra_1", "extra_2"),
+    "promotion_uplift_study": ("promotion_day", "subcategory_id"),
     "sales_profitability_study": ("category_name", "subcategory_name"),
     "customer_value_study": ("cohort", "subcategory_name"),
 }
