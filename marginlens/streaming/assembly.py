@@ -11,14 +11,16 @@ There is no watermark: a line may arrive any time after its order, so the
 state is kept for every order.  Use the RocksDB state store provider for
 large state (``spark.sql.streaming.stateStore.providerClass``).
 
-The first header version that arrives supplies the customer and order date;
-an append-only result cannot be revised later, and those fields do not
-change between versions of an order.
+An appended row carries the customer and order date of the first header version
+that arrives.  Where a later version may change them, the result also stores every
+version (``header_versions``), and ``latest_headers`` finds the current one when the
+result is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HEADER_COLUMNS = ("order_id", "customer_id", "order_date")
 LINE_COLUMNS = ("order_id", "detail_id", "product_id", "order_qty", "line_total", "unit_price_discount")
@@ -37,3 +39,14 @@ def lines_once(order_details: DataFrame) -> DataFrame:
 def assemble_lines(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
     """Each distinct line with its order's customer and date, emitted once both have arrived."""
     return lines_once(order_details).join(orders_once(order_headers), "order_id")
+
+
+def header_versions(order_headers: DataFrame) -> DataFrame:
+    """Every arriving header version, as rows to store beside a result."""
+    return order_headers.select(*HEADER_COLUMNS, "modified_at")
+
+
+def latest_headers(versions: DataFrame) -> DataFrame:
+    """The customer and date of each order by its latest stored version."""
+    fields = F.struct(*HEADER_COLUMNS[1:])
+    return versions.groupBy("order_id").agg(F.max_by(fields, "modified_at").alias("_latest")).select("order_id", "_latest.*")

@@ -10,10 +10,17 @@ micro-batch id, so a restarted query never repeats or loses a result.
 * ``start_below_cost_alerts``     - append every line sold at or below cost
 * ``start_discounted_cohort``     - record customers as they join the discounted cohort
 * ``start_monthly_performance``   - keep monthly income and profit current
+
+The first two store the arriving header versions beside their rows, so that a revised
+customer or order date shows in everything read after it, also in earlier rows.
+
+All keep every order and line in state.  A state store on disk is advised for that; a
+query that starts with the default one, which holds its state in memory, warns.
 """
 
 from __future__ import annotations
 
+import warnings
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -23,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.functions import expressions as X
 from marginlens.functions.joins import broadcast_if_bounded
-from marginlens.streaming.assembly import assemble_lines, orders_once
+from marginlens.streaming.assembly import HEADER_COLUMNS, assemble_lines, header_versions, latest_headers, orders_once
 
 ALERT_COLUMNS = (
     "detail_id", "order_id", "customer_id", "order_date", "product_id", "order_qty", "line_total",
@@ -31,13 +38,30 @@ ALERT_COLUMNS = (
 )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _start(stream: DataFrame, checkpoint: str, query_name: str, available_now: bool, **writer) -> StreamingQuery:
+    if "RocksDB" not in stream.sparkSession.conf.get(STATE_STORE, ""):
+        warnings.warn(f"{query_name} keeps its state in memory; set {STATE_STORE} to the RocksDB provider for large tables")
     w = stream.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     fn = writer.pop("foreach_batch", None)
     if fn is not None:
         return w.foreachBatch(fn).start()
-    return w.format("parquet").outputMode("append").start(writer["path"])
+    return w.format("parquet").partitionBy("record").outputMode("append").start(writer["path"])
+
+
+def _with_versions(rows: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Result rows and header versions as one stream, told apart by ``record``."""
+    versions = header_versions(order_headers).withColumn("record", F.lit("header"))
+    return rows.withColumn("record", F.lit("row")).unionByName(versions, allowMissingColumns=True)
+
+
+def _at_latest_headers(stored: DataFrame) -> DataFrame:
+    """The stored rows with the customer and date of their order's latest version."""
+    rows = stored.where("record = 'row'").drop(*HEADER_COLUMNS[1:], "modified_at", "record")
+    return rows.join(latest_headers(stored.where("record = 'header'")), "order_id")
 
 
 def _costed(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,25 +94,19 @@ def start_below_cost_alerts(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append alerts to the Parquet table at ``alerts_path``."""
-    stream = below_cost_alerts(order_headers, order_details, products)
+    """Append alerts and header versions to the Parquet table at ``alerts_path``; read it with ``read_alerts``."""
+    stream = _with_versions(below_cost_alerts(order_headers, order_details, products), order_headers)
     return _start(stream, checkpoint, "below_cost_alerts", available_now, path=alerts_path)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS)
+    """All alerts so far, each with its order's current customer and date."""
+    return _at_latest_headers(spark.read.parquet(alerts_path)).select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- discounted cohort
 
 
-def _members_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def start_discounted_cohort(
     order_headers: DataFrame,
     order_details: DataFrame,
@@ -97,40 +115,20 @@ def start_discounted_cohort(
     min_discount: Decimal | str | float = 0,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Record new members of the discounted cohort (and earlier first-discount dates) per micro-batch.
+    """Append an order once its first discounted line and its header are there; its customer is then a member.
 
-    Each micro-batch writes its rows into its own ``batch_id`` partition of
-    the members table, comparing only with earlier batches, so replaying a
-    batch after a failure rewrites the same rows.
+    Lines are reduced to one row for each discounted order before they enter the state.
     """
     discounted = order_details.where(F.col("unit_price_discount") > X.as_decimal(min_discount))
-    events = assemble_lines(order_headers, discounted).select("customer_id", X.calendar_day().alias("discount_date"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = batch.groupBy("customer_id").agg(F.min("discount_date").alias("first_discount_date"))
-        existing = _members_table(spark, members_path)
-        if existing is not None:
-            known = (
-                existing.where(F.col("batch_id") < batch_id)
-                .groupBy("customer_id")
-                .agg(F.min("first_discount_date").alias("_known_date"))
-            )
-            candidates = candidates.join(known, "customer_id", "left").where(
-                F.col("_known_date").isNull() | (F.col("first_discount_date") < F.col("_known_date"))
-            ).drop("_known_date")
-        candidates.write.mode("overwrite").parquet(f"{members_path}/batch_id={batch_id}")
-
-    return _start(events, checkpoint, "discounted_cohort", available_now, foreach_batch=write_batch)
+    discounted = discounted.select("order_id").dropDuplicates(["order_id"])
+    members = discounted.join(orders_once(order_headers), "order_id")
+    return _start(_with_versions(members, order_headers), checkpoint, "discounted_cohort", available_now, path=members_path)
 
 
 def read_discounted_cohort(spark: SparkSession, members_path: str) -> DataFrame:
-    """The cohort as it stands: each member once, with the earliest discount date seen."""
-    return (
-        spark.read.parquet(members_path)
-        .groupBy("customer_id")
-        .agg(F.min("first_discount_date").alias("first_discount_date"))
-    )
+    """The cohort as it stands: each member once, with the day of their earliest discounted order."""
+    orders = _at_latest_headers(spark.read.parquet(members_path))
+    return orders.groupBy("customer_id").agg(F.min(X.calendar_day()).alias("first_discount_date"))
 
 
 # ---------------------------------------------------------------- monthly performance
@@ -190,8 +188,9 @@ def _add_nullable(a: str, b: str):
 
 
 def _latest_version(spark: SparkSession, monthly_path: str, before: int | None = None) -> DataFrame | None:
-    table = _members_table(spark, monthly_path)
-    if table is None:
+    try:
+        table = spark.read.parquet(monthly_path)
+    except AnalysisException:  # nothing written yet
         return None
     if before is not None:
         table = table.where(F.col("version") < before)

@@ -69,6 +69,29 @@ def test_discounted_cohort(spark, tables, scratch):
     assert dict(got)[4] == dt.date(2013, 2, 1)  # customer 4 joins through the late discounted line
 
 
+@pytest.fixture(scope="module")
+def revised(spark, tables):
+    """Order 3, a discounted loss, moves to another customer and day long after its alert."""
+    row = fixture.header_row(3, 5, dt.datetime(2012, 7, 1), D("140"), dt.datetime(2014, 6, 1))
+    return tables.with_tables(order_headers=tables.order_headers.unionByName(spark.createDataFrame([row], schemas.ORDER_HEADERS)))
+
+
+def test_alerts_follow_revised_headers(spark, revised, scratch):
+    out, cp = f"{scratch}/alerts", f"{scratch}/alerts_cp"
+    _run(spark, revised, scratch, lambda h, d: streams.start_below_cost_alerts(h, d, revised.products, out, cp, True))
+    got = {r.detail_id: (r.customer_id, r.order_date) for r in streams.read_alerts(spark, out).collect()}
+    assert got[4] == (5, dt.datetime(2012, 7, 1))
+    assert got[1] == (1, dt.datetime(2012, 4, 1))
+
+
+def test_cohort_follows_revised_headers(spark, revised, scratch):
+    out, cp = f"{scratch}/cohort", f"{scratch}/cohort_cp"
+    _run(spark, revised, scratch, lambda h, d: streams.start_discounted_cohort(h, d, out, cp, available_now=True))
+    got = {tuple(r) for r in streams.read_discounted_cohort(spark, out).collect()}
+    assert (5, dt.date(2012, 7, 1)) in got
+    assert {c for c, _ in got} == {r[0] for r in cohorts.discounted_customers(revised).collect()}
+
+
 def test_monthly_performance(spark, tables, scratch):
     out, cp = f"{scratch}/monthly", f"{scratch}/monthly_cp"
     _run(spark, tables, scratch, lambda h, d: streams.start_monthly_performance(h, d, tables.products, out, cp, True))
