@@ -170,3 +170,24 @@ def test_toxic_documents_are_found_by_words_of_the_labelled_ones(spark):
     assert kept.columns == docs.columns and kept.count() == 722
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 902
     assert toxicity.without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_the_last_category_decides_with_the_help_of_the_earlier_ones(spark):
+    # invented words stand for insults and threats; only a text with both counts as an attack
+    rng = np.random.default_rng(5)
+    plain = [f"plain{n}" for n in range(300)]
+    texts, labels = [], []
+    for n in range(1200):
+        insult, threat = n % 4 in (1, 3), n % 4 in (2, 3)
+        words = rng.choice(plain, 30).tolist() + [f"grumbl{rng.integers(9)}"] * insult + [f"snarl{rng.integers(9)}"] * threat
+        texts.append((n, " ".join(words)))
+        labels.append((n, int(insult), int(threat), int(insult and threat)))
+    known = spark.createDataFrame(labels[:800] + [(5, None, None, 0), (6, 1, 1, None)], "doc_id long, insult int, threat int, attack int")
+    scored = toxicity.score_toxicity(documents(spark, texts), known, ("insult", "threat", "attack"))
+    found = {r.doc_id: r.toxicity for r in scored.collect()}
+    assert list(found[0].asDict()) == ["insult", "threat", "attack", "rejected"]
+    right = [(found[n].insult > 0.5) == insult and (found[n].threat > 0.5) == threat for n, insult, threat, _ in labels[800:]]
+    assert all(right)
+    # neither word alone makes an attack
+    wrong = [n for n, _, _, attack in labels[800:] if found[n].rejected != attack]
+    assert len(wrong) <= 4, [(n, found[n]) for n in wrong]
