@@ -20,10 +20,10 @@ MEMORY_WORDS = 500_000
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _KEPT = re.compile("[\x1c-\x1f]")
 # A full stop or comma that does not follow a plain letter or figure.
-_LOOSE_STOP = re.compile("(?<![0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff])[.,]")
+_LOOSE_STOP = re.compile("[.,](?<![0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff][.,])")
 # Stands between words that are encoded in one go.
 _MARK = "\x01"
-_PROBES = ("a b", "A  bc.\n\n d", " x\ty ", "\xe9 \u0301e", "1 2 's t, u.", "", " ")
+_PROBES = ("a b", "A  bc.\n\n d", " x\ty ", "\xe9 \u0301e", "1 2 's t, u.", "3.14 a.b", "1,000, 2", "", " ")
 
 _encoders: dict[str, WordEncoder] = {}
 

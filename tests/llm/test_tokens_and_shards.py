@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from marginlens.llm import mixing, sharding, token_counts, token_records, toxicity
 from marginlens.llm.jobs import token_totals, tokenizer_path
+from marginlens.llm.word_tokens import encoder
 
 from .rows import TEXTS, documents
 
@@ -21,6 +22,16 @@ def _ids(text):
     return Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    # made-up texts of letters that change in number when lower-cased or composed, marks, stops and separators
+    letters = "abs\xe9\xdf\u0130\u0131 \u01c5\ufb01\u02b0\u0301\u0939\u093f\u0958\ufb1d\u5b57.,'19\x01\x1c\n-S\u03a3\u03c3 "
+    rng = np.random.default_rng(8)
+    encode = encoder(tokenizer_path())
+    for _ in range(20_000):
+        text = "".join(letters[i] for i in rng.integers(0, len(letters), rng.integers(1, 14)))
+        assert encode.encode(text) == encode._ids(text).tobytes(), ascii(text)
+
+
 def test_token_records_round_trip(spark, scratch):
     docs = documents(spark)
     target = f"{scratch}/records"
