@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered in one Python worker; about 250 bytes each.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 300_000
 
 # Unicode white space; str.split() also splits at the separators 1C-1F, which tokenizers keep.
 _SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
