@@ -2,25 +2,21 @@
 
 Each job reads both tables as streams (for example a folder that receives
 new Parquet files in ``modified_at`` order), pairs lines with their header
-(``assembly.assemble_lines``), and writes results with exactly-once
-guarantees: the query's checkpoint records progress and state, and every
-output is either Spark's transactional file sink or a table written per
+(``assembly.pair_batch``), and writes results with exactly-once guarantees: the
+query's checkpoint records progress, and every output is a folder written per
 micro-batch id, so a restarted query never repeats or loses a result.
 
 * ``start_below_cost_alerts``     - append every line sold at or below cost
 * ``start_discounted_cohort``     - record customers as they join the discounted cohort
 * ``start_monthly_performance``   - keep monthly income and profit current
 
-The first two store the arriving header versions beside their rows, so that a revised
-customer or order date shows in everything read after it, also in earlier rows.
-
-All keep every order and line in state.  A state store on disk is advised for that; a
-query that starts with the default one, which holds its state in memory, warns.
+The arriving header versions are stored beside the rows, so that a revised customer or
+order date shows in all alerts and cohort members read after it, also in earlier ones.
 """
 
 from __future__ import annotations
 
-import warnings
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -30,38 +26,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.functions import expressions as X
 from marginlens.functions.joins import broadcast_if_bounded
-from marginlens.streaming.assembly import HEADER_COLUMNS, assemble_lines, header_versions, latest_headers, orders_once
+from marginlens.streaming.assembly import (
+    HEADER_COLUMNS, arrivals, latest_headers, pair_batch, paired_lines, stored_headers,
+)
 
 ALERT_COLUMNS = (
     "detail_id", "order_id", "customer_id", "order_date", "product_id", "order_qty", "line_total",
     "standard_cost", "unit_profit",
 )
+ALERT_LINES = (
+    "order_id bigint, detail_id bigint, product_id bigint, order_qty int, line_total decimal(38,6), "
+    "standard_cost decimal(19,4), unit_profit decimal(38,6)"
+)
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
-def _start(stream: DataFrame, checkpoint: str, query_name: str, available_now: bool, **writer) -> StreamingQuery:
-    if "RocksDB" not in stream.sparkSession.conf.get(STATE_STORE, ""):
-        warnings.warn(f"{query_name} keeps its state in memory; set {STATE_STORE} to the RocksDB provider for large tables")
+def _start(
+    stream: DataFrame, checkpoint: str, query_name: str, available_now: bool, write_batch: Callable[[DataFrame, int], object]
+) -> StreamingQuery:
     w = stream.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    fn = writer.pop("foreach_batch", None)
-    if fn is not None:
-        return w.foreachBatch(fn).start()
-    return w.format("parquet").partitionBy("record").outputMode("append").start(writer["path"])
-
-
-def _with_versions(rows: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Result rows and header versions as one stream, told apart by ``record``."""
-    versions = header_versions(order_headers).withColumn("record", F.lit("header"))
-    return rows.withColumn("record", F.lit("row")).unionByName(versions, allowMissingColumns=True)
+    return w.foreachBatch(write_batch).start()
 
 
-def _at_latest_headers(stored: DataFrame) -> DataFrame:
-    """The stored rows with the customer and date of their order's latest version."""
-    rows = stored.where("record = 'row'").drop(*HEADER_COLUMNS[1:], "modified_at", "record")
-    return rows.join(latest_headers(stored.where("record = 'header'")), "order_id")
+def _at_latest_headers(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The paired lines with the customer and date of their order's latest version."""
+    lines = paired_lines(spark, path, columns).drop(*HEADER_COLUMNS[1:])
+    return lines.join(latest_headers(stored_headers(spark, path)), "order_id")
 
 
 def _costed(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,18 +62,10 @@ def _costed(lines: DataFrame, products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- alerts
 
 
-def below_cost_alerts(order_headers: DataFrame, order_details: DataFrame, products: DataFrame) -> DataFrame:
-    """Stream of alerts: one row per distinct line whose unit profit is at most zero.
-
-    Loss is decided on the line alone (price against the static product
-    cost), so only loss lines enter the join state; the header supplies the
-    customer and order date.
-    """
-    loss = _costed(order_details, products).where(X.unit_profit() <= 0).drop("standard_cost")
-    return _costed(assemble_lines(order_headers, loss), products).select(
-        "detail_id", "order_id", "customer_id", "order_date", "product_id", "order_qty", "line_total",
-        "standard_cost", X.unit_profit().alias("unit_profit"),
-    )
+def below_cost_lines(order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines whose unit profit is at most zero, by their price and the static product cost alone."""
+    lines = _costed(order_details, products).withColumn("unit_profit", X.unit_profit()).where("unit_profit <= 0")
+    return lines.select(*(c for c in ALERT_COLUMNS if c not in HEADER_COLUMNS[1:]), "modified_at")
 
 
 def start_below_cost_alerts(
@@ -94,14 +76,14 @@ def start_below_cost_alerts(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append alerts and header versions to the Parquet table at ``alerts_path``; read it with ``read_alerts``."""
-    stream = _with_versions(below_cost_alerts(order_headers, order_details, products), order_headers)
-    return _start(stream, checkpoint, "below_cost_alerts", available_now, path=alerts_path)
+    """Append an alert for each distinct line sold at or below cost, once its header is there; read them with ``read_alerts``."""
+    stream = arrivals(order_headers, below_cost_lines(order_details, products))
+    return _start(stream, checkpoint, "below_cost_alerts", available_now, lambda batch, i: pair_batch(batch, i, alerts_path))
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """All alerts so far, each with its order's current customer and date."""
-    return _at_latest_headers(spark.read.parquet(alerts_path)).select(*ALERT_COLUMNS)
+    return _at_latest_headers(spark, alerts_path, ALERT_LINES).select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- discounted cohort
@@ -115,19 +97,18 @@ def start_discounted_cohort(
     min_discount: Decimal | str | float = 0,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Append an order once its first discounted line and its header are there; its customer is then a member.
-
-    Lines are reduced to one row for each discounted order before they enter the state.
-    """
+    """Append an order once its first discounted line and its header are there; its customer is then a member."""
     discounted = order_details.where(F.col("unit_price_discount") > X.as_decimal(min_discount))
-    discounted = discounted.select("order_id").dropDuplicates(["order_id"])
-    members = discounted.join(orders_once(order_headers), "order_id")
-    return _start(_with_versions(members, order_headers), checkpoint, "discounted_cohort", available_now, path=members_path)
+    stream = arrivals(order_headers, discounted.select("order_id", "modified_at"))
+    return _start(
+        stream, checkpoint, "discounted_cohort", available_now,
+        lambda batch, i: pair_batch(batch, i, members_path, key="order_id"),
+    )
 
 
 def read_discounted_cohort(spark: SparkSession, members_path: str) -> DataFrame:
     """The cohort as it stands: each member once, with the day of their earliest discounted order."""
-    orders = _at_latest_headers(spark.read.parquet(members_path))
+    orders = _at_latest_headers(spark, members_path, "order_id bigint")
     return orders.groupBy("customer_id").agg(F.min(X.calendar_day()).alias("first_discount_date"))
 
 
@@ -149,20 +130,19 @@ def start_monthly_performance(
     readers take the latest version.  A replayed batch rewrites its own
     version from the same previous one.
     """
-    calendar = [F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")]
-    lines = _costed(assemble_lines(order_headers, order_details), products).select(
-        *calendar, "line_total", X.line_profit().alias("line_profit")
-    )
-    # every order once, so that months whose orders have no lines still appear
-    orders = orders_once(order_headers).select(
-        *calendar, F.lit(None).cast(X.MONEY_6).alias("line_total"), F.lit(None).cast(X.MONEY_6).alias("line_profit")
+    lines = _costed(order_details, products).select(
+        "order_id", "detail_id", "modified_at", "line_total", X.line_profit().alias("line_profit")
     )
-    events = lines.unionByName(orders)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = batch.groupBy("order_year", "order_month").agg(
-            F.sum("line_total").alias("d_income"), F.sum("line_profit").alias("d_profit")
+        paired = pair_batch(batch, batch_id, f"{monthly_path}/arrived")
+        # the headers too, so that months whose orders have no lines still appear
+        orders = stored_headers(spark, f"{monthly_path}/arrived").where(F.col("batch") == batch_id).select("order_date")
+        delta = (
+            paired.unionByName(orders, allowMissingColumns=True)
+            .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+            .agg(F.sum("line_total").alias("d_income"), F.sum("line_profit").alias("d_profit"))
         )
         previous = _latest_version(spark, monthly_path, before=batch_id)
         if previous is None:
@@ -176,9 +156,9 @@ def start_monthly_performance(
                 _add_nullable("income", "d_income").alias("income"),
                 _add_nullable("profit", "d_profit").alias("profit"),
             )
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{monthly_path}/version={batch_id}")
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{monthly_path}/months/version={batch_id}")
 
-    return _start(events, checkpoint, "monthly_performance", available_now, foreach_batch=write_batch)
+    return _start(arrivals(order_headers, lines), checkpoint, "monthly_performance", available_now, write_batch)
 
 
 def _add_nullable(a: str, b: str):
@@ -189,7 +169,7 @@ def _add_nullable(a: str, b: str):
 
 def _latest_version(spark: SparkSession, monthly_path: str, before: int | None = None) -> DataFrame | None:
     try:
-        table = spark.read.parquet(monthly_path)
+        table = spark.read.parquet(f"{monthly_path}/months")
     except AnalysisException:  # nothing written yet
         return None
     if before is not None:

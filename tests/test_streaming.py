@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators import cohorts, panels, periods
 from marginlens.sources import schemas
+from marginlens.streaming import assembly
 from marginlens.streaming import jobs as streams
 
 from . import fixture
@@ -100,3 +101,27 @@ def test_monthly_performance(spark, tables, scratch):
         "order_year", "order_month", "income", "profit"
     )
     assert got == [tuple(r) for r in expected.collect()]
+
+
+def test_pairing_counts_each_line_once_whenever_it_or_its_header_arrives(spark, scratch):
+    """Made-up rows: a line before its header, a copy in a later batch, and a batch repeated after a stop."""
+    day = dt.datetime(2013, 1, 5)
+    columns = "record string, order_id bigint, customer_id bigint, order_date timestamp_ntz, modified_at timestamp_ntz, detail_id bigint"
+    header, line = ("header", 1, 7, day, day, None), ("line", 1, None, None, day, 10)
+    other = ("line", 1, None, None, day, 11)
+    batches = [[line], [line, header], [line, other], [other, header]]
+
+    def run(i):
+        return sorted(r.detail_id for r in assembly.pair_batch(spark.createDataFrame(batches[i], columns), i, scratch).collect())
+
+    assert [run(0), run(1), run(1), run(2), run(3)] == [[], [10], [10], [11], []]
+    stored = assembly.paired_lines(spark, scratch, "order_id bigint, detail_id bigint").collect()
+    assert sorted((r.detail_id, r.customer_id, r.order_date) for r in stored) == [(10, 7, day), (11, 7, day)]
+
+
+def test_streams_keep_nothing_in_memory_between_batches(spark, tables, scratch):
+    _release(tables, f"{scratch}/in", 0)
+    headers, details = _streams(spark, f"{scratch}/in")
+    query = streams.start_monthly_performance(headers, details, tables.products, f"{scratch}/out", f"{scratch}/cp", True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
