@@ -133,3 +133,11 @@ def test_alerts_keep_nothing_in_memory_between_batches(spark, tables, scratch):
     query = streams.start_below_cost_alerts(headers, details, tables.products, f"{scratch}/out", f"{scratch}/cp", True)
     query.awaitTermination()
     assert query.lastProgress["stateOperators"] == []
+
+
+def test_cohort_keeps_nothing_in_memory_between_batches(spark, tables, scratch):
+    _release(tables, f"{scratch}/in", 0)
+    headers, details = _streams(spark, f"{scratch}/in")
+    query = streams.start_discounted_cohort(headers, details, f"{scratch}/out", f"{scratch}/cp", available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
