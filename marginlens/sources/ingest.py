@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginlens.functions.joins import broadcast_if_bounded
 from marginlens.sources import storage
 from marginlens.sources.tables import SalesTables, current_orders, distinct_lines
 
@@ -68,13 +69,18 @@ def check_order_headers(order_headers: DataFrame, customers: DataFrame) -> Check
     return Checked(clean, rejected)
 
 
-def check_order_details(order_details: DataFrame, order_headers: DataFrame) -> Checked:
-    """Valid lines, one per ``detail_id``; lines of orders that have no header row are rejected."""
-    headers = order_headers.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    with_header = order_details.join(headers.withColumn("_has_header", F.lit(True)), "order_id", "left")
+def _split_order_details(order_details: DataFrame, order_headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid lines, copies included, and rejected ones with their reason.
+
+    Only order ids are shuffled to find the orders without a header.  These are few, so
+    the lines themselves stay where they are read.
+    """
+    orders = order_details.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    without_header = storage.checkpointed(orders.join(order_headers.select("order_id"), "order_id", "left_anti"))
+    marked = broadcast_if_bounded(without_header.withColumn("_no_header", F.lit(True)))
     discount = F.col("unit_price_discount")
     valid, rejected = _split(
-        with_header,
+        order_details.join(marked, "order_id", "left"),
         [
             (F.col("detail_id").isNull(), "missing detail_id"),
             (F.col("order_id").isNull(), "missing order_id"),
@@ -85,11 +91,16 @@ def check_order_details(order_details: DataFrame, order_headers: DataFrame) -> C
             (_negative("order_qty"), "negative order_qty"),
             (_negative("unit_price"), "negative unit_price"),
             (discount.isNull() | (discount < 0) | (discount >= 1), "discount outside [0, 1)"),
-            (F.col("_has_header").isNull(), "order has no header"),
+            (F.col("_no_header").isNotNull(), "order has no header"),
         ],
     )
-    clean = distinct_lines(valid.select(*order_details.columns))
-    return Checked(clean, rejected.select(*order_details.columns, REASON))
+    return valid.select(*order_details.columns), rejected.select(*order_details.columns, REASON)
+
+
+def check_order_details(order_details: DataFrame, order_headers: DataFrame) -> Checked:
+    """Valid lines, one per ``detail_id``; lines of orders that have no header row are rejected."""
+    valid, rejected = _split_order_details(order_details, order_headers)
+    return Checked(distinct_lines(valid), rejected)
 
 
 def check_customers(customers: DataFrame) -> Checked:
@@ -205,16 +216,16 @@ def rejected_rows(t: SalesTables) -> dict[str, DataFrame]:
     """The header and line rows that ``cleaned_tables`` leaves out, each with its reason."""
     return {
         "order_headers": _split(t.order_headers, header_rules())[1],
-        "order_details": check_order_details(t.order_details, t.order_headers).quarantine,
+        "order_details": _split_order_details(t.order_details, t.order_headers)[1],
     }
 
 
 def cleaned_tables(t: SalesTables) -> SalesTables:
     """The bundle with orders and lines validated as the ingest jobs do (rejected rows left out).
 
-    Headers keep every valid version (the reports pick the current one);
-    lines keep one row per ``detail_id``.
+    Headers keep every valid version and lines every valid copy: the bundle's ``orders``
+    and ``lines`` pick one of each.
     """
     valid_headers, _ = _split(t.order_headers, header_rules())
-    lines = check_order_details(t.order_details, t.order_headers).clean
+    lines, _ = _split_order_details(t.order_details, t.order_headers)
     return t.with_tables(order_headers=valid_headers, order_details=lines)

@@ -9,6 +9,7 @@ import pytest
 
 from marginlens.operators import models, panels, periods, quality
 from marginlens.plans import jobs
+from marginlens.sources import ingest
 
 from . import fixture
 
@@ -78,3 +79,12 @@ def test_period_reports_read_only_their_years_of_a_stored_panel(spark, data_root
 def test_building_the_panel_removes_repeated_lines_once(spark):
     plan = panels.sales_panel(fixture.build(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [detail_id") == 1
+
+
+def test_lines_are_not_shuffled_to_find_their_header(spark):
+    t = fixture.build(spark)
+    checked = ingest.check_order_details(t.order_details, t.order_headers.where("order_id <> 2"))
+    assert [(r.detail_id, r.reject_reason) for r in checked.quarantine.collect()] == [(3, "order has no header")] * 2
+    assert sorted(r.detail_id for r in checked.clean.collect()) == [1, 2, *range(4, 12)]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (checked.clean, checked.quarantine)]
+    assert ["hashpartitioning(order_id" in plan for plan in plans] == [False, False]
