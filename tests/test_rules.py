@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from marginlens.operators import models, panels, periods, quality
 from marginlens.plans import jobs
 from marginlens.sources import ingest
+from marginlens.sources.tables import distinct_lines
 
 from . import fixture
 
@@ -78,7 +80,16 @@ def test_period_reports_read_only_their_years_of_a_stored_panel(spark, data_root
 
 def test_building_the_panel_removes_repeated_lines_once(spark):
     plan = panels.sales_panel(fixture.build(spark))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Aggregate [detail_id") == 1
+    assert len(re.findall(r"Window \[row_number\(\).*\], \[detail_id", plan)) == 1
+
+
+def test_lines_are_shuffled_before_copies_are_looked_for(spark, scratch):
+    fixture.build(spark).order_details.write.parquet(f"{scratch}/lines")
+    lines = distinct_lines(spark.read.parquet(f"{scratch}/lines"))
+    assert sorted(r.detail_id for r in lines.collect()) == list(range(1, 12))
+    plan = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    before_shuffle = plan.split("Exchange hashpartitioning(detail_id")[-1]
+    assert not re.search("Aggregate|Sort|Window", before_shuffle)
 
 
 def test_lines_are_not_shuffled_to_find_their_header(spark):
