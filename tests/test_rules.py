@@ -99,3 +99,12 @@ def test_lines_are_not_shuffled_to_find_their_header(spark):
     assert sorted(r.detail_id for r in checked.clean.collect()) == [1, 2, *range(4, 12)]
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in (checked.clean, checked.quarantine)]
     assert ["hashpartitioning(order_id" in plan for plan in plans] == [False, False]
+
+
+def test_orders_are_shuffled_once_for_the_panel(spark, scratch):
+    t = fixture.build(spark)
+    t.order_headers.write.parquet(f"{scratch}/headers")
+    panel = panels.sales_panel(t.with_tables(order_headers=spark.read.parquet(f"{scratch}/headers")))
+    panel.collect()
+    plan = panel._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[order_id\S*, order_date", plan)
