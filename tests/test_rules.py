@@ -11,7 +11,7 @@ import pytest
 from marginlens.operators import models, panels, periods, quality
 from marginlens.plans import jobs
 from marginlens.sources import ingest
-from marginlens.sources.tables import distinct_lines
+from marginlens.sources.tables import current_orders, distinct_lines
 
 from . import fixture
 
@@ -108,3 +108,13 @@ def test_orders_are_shuffled_once_for_the_panel(spark, scratch):
     panel.collect()
     plan = panel._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert re.search(r"ReusedExchange \[order_id\S*, order_date", plan)
+
+
+def test_orders_and_lines_stay_in_small_tasks(spark, scratch):
+    t = fixture.build(spark)
+    t.order_headers.write.parquet(f"{scratch}/headers")
+    t.order_details.write.parquet(f"{scratch}/lines")
+    orders = current_orders(spark.read.parquet(f"{scratch}/headers"))
+    lines = distinct_lines(spark.read.parquet(f"{scratch}/lines"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [df.rdd.getNumPartitions() for df in (orders, lines, orders.join(lines, "order_id"))] == [partitions] * 3
