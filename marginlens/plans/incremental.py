@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators import customers, panels
 from marginlens.sources import storage
-from marginlens.sources.tables import SalesTables
+from marginlens.sources.tables import SalesTables, in_small_tasks
 
 COMMIT_SCHEMA = (
     "version bigint, headers_upto timestamp_ntz, lines_upto timestamp_ntz, partitions map<string, string>"
@@ -111,6 +111,8 @@ def _refresh(
         headers = _between(t.order_headers, since[0], upto[0]).select("order_id")
         lines = _between(t.order_details, since[1], upto[1]).select("order_id")
         touched = storage.checkpointed(touched_keys(t, headers.unionByName(lines).distinct()))
+        # the rows joined to the keys follow them into small tasks, unless the keys are few enough to broadcast
+        touched = in_small_tasks(touched, key)
         fresh = storage.checkpointed(build(tables_of(t, touched)).join(touched, key, "left_semi"))
         stored = read_panel(spark, panel_path, state_path, schema)
         held = stored.join(touched, key, "left_semi").select(part.alias("part"))
@@ -153,7 +155,8 @@ def refresh_customer_panel(t: SalesTables, panel_path: str, state_path: str, buc
     """
 
     def their_tables(t: SalesTables, touched: DataFrame) -> SalesTables:
-        return _of_orders(t, t.order_headers.join(touched, "customer_id", "left_semi").select("order_id").distinct())
+        theirs = t.order_headers.join(touched, "customer_id", "left_semi").select("order_id")
+        return _of_orders(t, in_small_tasks(theirs, "order_id").distinct())
 
     return _refresh(
         t,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators import customers, panels
 from marginlens.plans import incremental
-from marginlens.sources import schemas
+from marginlens.sources import schemas, storage
 
 from . import fixture
 
@@ -114,3 +114,18 @@ def test_a_refresh_that_stops_is_repeated(spark, full, scratch, monkeypatch, ref
 def test_tables_without_rows_give_an_empty_panel(spark, full, scratch):
     none = full.with_tables(order_headers=full.order_headers.limit(0), order_details=full.order_details.limit(0))
     assert incremental.refresh_sales_panel(none, f"{scratch}/panel", f"{scratch}/state").count() == 0
+
+
+def test_a_refresh_joins_in_small_tasks(spark, full, scratch, monkeypatch):
+    incremental.refresh_sales_panel(_as_of(full, CUTOFF), f"{scratch}/panel", f"{scratch}/state")
+    stored, checkpointed = [], storage.checkpointed
+    monkeypatch.setattr(storage, "checkpointed", lambda df: stored.append(checkpointed(df)) or stored[-1])
+    thresholds = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for name in thresholds:
+            spark.conf.set(name, "-1")
+        incremental.refresh_sales_panel(full, f"{scratch}/panel", f"{scratch}/state")
+    finally:
+        for name in thresholds:
+            spark.conf.unset(name)
+    assert stored[-1].rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
